@@ -60,6 +60,46 @@ def one_hot_table(index: DataFrame) -> DataFrame:
     return index.withColumn("_m", m).withColumn("indicator", indicator).drop("_m")
 
 
+def fit_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Category lists of each column, in index order (see :func:`category_index`).
+
+    Like MLlib's StringIndexer, the fitted state is the list of categories,
+    which is small next to the rows; unlike it, the empty string is kept
+    as a category of its own.
+    """
+    rows = category_index(df, columns).collect()
+    out: dict[str, list[str]] = {c: [] for c in columns}
+    for r in sorted(rows, key=lambda r: (r["column_name"], r["category_index"])):
+        out[r["column_name"]].append(r["category"])
+    return out
+
+
+def one_hot_columns(df: DataFrame, categories: dict[str, list[str]],
+                    handle_invalid: str = "error") -> tuple[DataFrame, dict[str, list[str]]]:
+    """Add one 0/1 indicator column per category except the last of each
+    column (the last is all zeros). A value outside the fitted categories
+    raises when ``handle_invalid`` is 'error'; with 'keep' it gets zeros.
+
+    Returns the frame and, per input column, the names of its indicator
+    columns in category order.
+    """
+    names: dict[str, list[str]] = {}
+    for col_name, cats in categories.items():
+        c = F.col(col_name).cast("string")
+        if handle_invalid == "error":
+            df = df.withColumn(col_name, F.when(
+                c.isNull() | ~c.isin(cats),
+                F.raise_error(F.concat(F.lit(f"unseen category in {col_name}: "),
+                                       F.coalesce(c, F.lit("null"))))
+            ).otherwise(F.col(col_name)))
+        names[col_name] = []
+        for i, cat in enumerate(cats[:-1]):
+            out = f"{col_name}__{i}"
+            df = df.withColumn(out, F.when(c == F.lit(cat), F.lit(1.0)).otherwise(F.lit(0.0)))
+            names[col_name].append(out)
+    return df, names
+
+
 # ------------------------------------------------------------------ vectors
 
 def assemble_array(columns: Sequence[str]) -> Column:

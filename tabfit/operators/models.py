@@ -165,7 +165,7 @@ def fit_kmeans(df: DataFrame, arr: str, k: int, seed: int = 1, max_iter: int = 3
             km = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
                         featuresCol="_v", initMode="k-means||")
             model = km.fit(data.select(array_to_vector(F.col(arr)).alias("_v")))
-            centers = np.array([c.toArray() for c in model.clusterCenters()], dtype=float)
+            centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
             if centers.shape[0] < k:
                 continue
             steps = 0
