@@ -211,3 +211,50 @@ def price_regression_grid(spark: SparkSession, base_dir: str,
         [(c.number, float(c.params["reg_param"]), float(c.metric), c.is_best, float(test_r2))
          for c in cands],
         "candidate int, reg_param double, validation_r2 double, is_best boolean, test_r2 double")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Housing rows without the address, price renamed to label.
+HOUSING_WITHOUT_ADDRESS_SQL = """
+SELECT area_id, avg_area_income, avg_area_house_age, avg_area_number_of_rooms,
+       avg_area_number_of_bedrooms, area_population, price AS label
+FROM housing_areas
+"""
+
+# Complete housing rows with their five features as one list.
+HOUSING_FEATURE_LISTS_SQL = """
+SELECT area_id, price AS label,
+       [avg_area_income, avg_area_house_age, avg_area_number_of_rooms,
+        avg_area_number_of_bedrooms, area_population]::DOUBLE[] AS features
+FROM housing_areas
+WHERE avg_area_income IS NOT NULL AND NOT (avg_area_income::VARCHAR IN ('nan', '-nan'))
+  AND avg_area_house_age IS NOT NULL AND NOT (avg_area_house_age::VARCHAR IN ('nan', '-nan'))
+  AND avg_area_number_of_rooms IS NOT NULL AND NOT (avg_area_number_of_rooms::VARCHAR IN ('nan', '-nan'))
+  AND avg_area_number_of_bedrooms IS NOT NULL AND NOT (avg_area_number_of_bedrooms::VARCHAR IN ('nan', '-nan'))
+  AND area_population IS NOT NULL AND NOT (area_population::VARCHAR IN ('nan', '-nan'))
+  AND price IS NOT NULL AND NOT (price::VARCHAR IN ('nan', '-nan'))
+"""
+
+# Rows per quarantine reason, plus good and bad totals.
+HOUSING_REASON_COUNTS_SQL = """
+WITH tagged AS (
+  SELECT list_filter([
+      CASE WHEN avg_area_income IS NULL THEN 'avg_area_income null'
+           WHEN (avg_area_income::VARCHAR IN ('nan', '-nan')) THEN 'avg_area_income NaN' END,
+      CASE WHEN avg_area_house_age IS NULL THEN 'avg_area_house_age null'
+           WHEN (avg_area_house_age::VARCHAR IN ('nan', '-nan')) THEN 'avg_area_house_age NaN' END,
+      CASE WHEN avg_area_number_of_rooms IS NULL THEN 'avg_area_number_of_rooms null'
+           WHEN (avg_area_number_of_rooms::VARCHAR IN ('nan', '-nan')) THEN 'avg_area_number_of_rooms NaN' END,
+      CASE WHEN avg_area_number_of_bedrooms IS NULL THEN 'avg_area_number_of_bedrooms null'
+           WHEN (avg_area_number_of_bedrooms::VARCHAR IN ('nan', '-nan')) THEN 'avg_area_number_of_bedrooms NaN' END,
+      CASE WHEN area_population IS NULL THEN 'area_population null'
+           WHEN (area_population::VARCHAR IN ('nan', '-nan')) THEN 'area_population NaN' END,
+      CASE WHEN price IS NULL THEN 'price null'
+           WHEN (price::VARCHAR IN ('nan', '-nan')) THEN 'price NaN' END
+    ], lambda r: r IS NOT NULL) AS reasons
+  FROM housing_areas)
+SELECT reason, count(*)::BIGINT AS n FROM (SELECT unnest(reasons) AS reason FROM tagged) GROUP BY reason
+UNION ALL SELECT 'good', count(*) FILTER (WHERE len(reasons) = 0) FROM tagged
+UNION ALL SELECT 'bad', count(*) FILTER (WHERE len(reasons) > 0) FROM tagged
+"""

@@ -79,3 +79,98 @@ def point_clustering(spark: SparkSession, base_dir: str, k: int = 2) -> DataFram
         dense_from_sparse("indices", "values", F.lit(width), one_based=False).alias("x"))
     res = fit_kmeans(points, "x", k, seed=1, order_by=0)
     return kmeans_center_rows(spark, res, list(range(width)), name_col="position")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Typed rows of the spend CSV exports, bound by header name.
+SPEND_EXPORT_ROWS_SQL = """
+WITH h AS (
+  SELECT file_name,
+         list_transform(string_split(rtrim(text, chr(13)), ','),
+                        lambda x: regexp_replace(lower(trim(x)), '\\s+', '_', 'g')) AS names
+  FROM raw_lines WHERE line_no = 1 AND file_name LIKE '%.csv'),
+d AS (
+  SELECT file_name, line_no, string_split(rtrim(text, chr(13)), ',') AS f
+  FROM raw_lines WHERE line_no > 1 AND file_name LIKE '%.csv')
+SELECT d.file_name, d.line_no,
+       TRY_CAST(trim(f[list_position(names, 'channel')]) AS INTEGER) AS channel,
+       TRY_CAST(trim(f[list_position(names, 'region')]) AS INTEGER) AS region,
+       TRY_CAST(trim(f[list_position(names, 'fresh')]) AS BIGINT) AS fresh,
+       TRY_CAST(trim(f[list_position(names, 'milk')]) AS BIGINT) AS milk,
+       TRY_CAST(trim(f[list_position(names, 'grocery')]) AS BIGINT) AS grocery,
+       TRY_CAST(trim(f[list_position(names, 'frozen')]) AS BIGINT) AS frozen,
+       TRY_CAST(trim(f[list_position(names, 'detergents_paper')]) AS BIGINT) AS detergents_paper,
+       TRY_CAST(trim(f[list_position(names, 'delicassen')]) AS BIGINT) AS delicassen
+FROM d JOIN h USING (file_name)
+"""
+
+# Measurement exports realigned: field 1 is the row number, field k+1
+# belongs to header name k.
+MEASURE_EXPORT_ROWS_SQL = """
+WITH h AS (
+  SELECT file_name,
+         list_transform(string_split(rtrim(text, chr(13)), ','),
+                        lambda x: regexp_replace(lower(trim(x)), '\\s+', '_', 'g')) AS names
+  FROM raw_lines WHERE line_no = 1 AND regexp_matches(file_name, '(^|/)[^/.]*$')),
+d AS (
+  SELECT file_name, line_no, string_split(rtrim(text, chr(13)), ',') AS f
+  FROM raw_lines WHERE line_no > 1 AND regexp_matches(file_name, '(^|/)[^/.]*$'))
+SELECT d.file_name, TRY_CAST(trim(f[1]) AS BIGINT) AS row_no,
+       TRY_CAST(trim(f[list_position(names, 'mean_radius') + 1]) AS DOUBLE) AS mean_radius,
+       TRY_CAST(trim(f[list_position(names, 'mean_texture') + 1]) AS DOUBLE) AS mean_texture,
+       TRY_CAST(trim(f[list_position(names, 'mean_perimeter') + 1]) AS DOUBLE) AS mean_perimeter,
+       TRY_CAST(trim(f[list_position(names, 'mean_area') + 1]) AS DOUBLE) AS mean_area,
+       TRY_CAST(trim(f[list_position(names, 'mean_smoothness') + 1]) AS DOUBLE) AS mean_smoothness,
+       TRY_CAST(trim(f[list_position(names, 'mean_compactness') + 1]) AS DOUBLE) AS mean_compactness,
+       TRY_CAST(trim(f[list_position(names, 'mean_concavity') + 1]) AS DOUBLE) AS mean_concavity,
+       TRY_CAST(trim(f[list_position(names, 'mean_concave_points') + 1]) AS DOUBLE)
+         AS mean_concave_points
+FROM d JOIN h USING (file_name)
+"""
+
+# Parsed LIBSVM lines with 0-based indices and the common width.
+LIBSVM_EXAMPLES_SQL = """
+WITH t AS (
+  SELECT file_name, line_no, string_split_regex(trim(rtrim(text, chr(13))), '\\s+') AS tok
+  FROM raw_lines WHERE file_name LIKE '%.libsvm'),
+p AS (
+  SELECT file_name, line_no, TRY_CAST(tok[1] AS DOUBLE) AS label,
+         list_filter(tok[2:], lambda x: contains(x, ':')) AS pairs FROM t),
+q AS (
+  SELECT file_name, line_no, label,
+         list_transform(pairs, lambda x: (string_split(x, ':')[1])::INTEGER - 1) AS indices,
+         list_transform(pairs, lambda x: (string_split(x, ':')[2])::DOUBLE) AS "values" FROM p)
+SELECT file_name, line_no, label,
+       (max(list_max(indices)) OVER () + 1)::INTEGER AS width, indices, "values"
+FROM q
+"""
+
+# The least-cost two-group split of the LIBSVM points: near 0 and near 9
+# in position 0.
+POINT_GROUPS_SQL = """
+WITH t AS (
+  SELECT string_split_regex(trim(rtrim(text, chr(13))), '\\s+') AS tok
+  FROM raw_lines WHERE file_name LIKE '%.libsvm'),
+p AS (SELECT list_filter(tok[2:], lambda x: contains(x, ':')) AS pairs FROM t),
+q AS (
+  SELECT row_number() OVER () AS pid,
+         list_transform(pairs, lambda x: (string_split(x, ':')[1])::INTEGER) AS i,
+         list_transform(pairs, lambda x: (string_split(x, ':')[2])::DOUBLE) AS v FROM p),
+w AS (SELECT max(list_max(i)) AS width FROM q),
+pts AS (
+  SELECT pid, pos - 1 AS position,
+         coalesce(v[list_position(i, pos)], 0.0) AS x
+  FROM q, w, range(1, w.width + 1) r(pos)),
+g AS (
+  SELECT pid, (max(x) FILTER (WHERE position = 0) > 4.5)::INTEGER AS cluster
+  FROM pts GROUP BY pid),
+c AS (
+  SELECT cluster, position, avg(x) AS center, count(*) AS size
+  FROM pts JOIN g USING (pid) GROUP BY ALL),
+cost AS (
+  SELECT sum((x - center) * (x - center)) AS cost
+  FROM pts JOIN g USING (pid) JOIN c USING (cluster, position))
+SELECT cluster::INTEGER AS cluster, position::INTEGER AS position, center,
+       size::BIGINT AS size, cost FROM c, cost
+"""

@@ -246,3 +246,25 @@ def order_feature_pca(spark: SparkSession, base_dir: str, k: int = 2) -> DataFra
         return write_table(projected, f"{run_dir(spark, 'order_feature_pca')}/projections")
     finally:
         scaled.unpersist()
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Hour and whole epoch seconds of zone-less event times read as UTC.
+EVENT_TIME_FEATURES_SQL = """
+SELECT event_id, hour(ts)::INTEGER AS hour_of_day,
+       floor(epoch_us(ts) / 1000000.0)::BIGINT AS epoch_seconds
+FROM events
+"""
+
+# The planted groups of the embedding points: their means, sizes and the
+# total squared deviation.
+PLANTED_GROUPS_SQL = """
+WITH b AS (
+  SELECT vec_id % 3 AS g, embedding[1]::DOUBLE + 10 * (vec_id % 3) AS x,
+         embedding[2]::DOUBLE AS y FROM embeddings),
+c AS (SELECT g, avg(x) AS cx, avg(y) AS cy, count(*) AS size FROM b GROUP BY g)
+SELECT g::INTEGER AS cluster, cx AS center_x, cy AS center_y, size::BIGINT AS size,
+       (SELECT sum((x - cx) * (x - cx) + (y - cy) * (y - cy)) FROM b JOIN c USING (g)) AS cost
+FROM c
+"""

@@ -132,3 +132,70 @@ def survival_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = [("intercept", float(lr.intercept))] + [
         (n, float(w)) for n, w in zip(model.terms, lr.coefficients.toArray())]
     return spark.createDataFrame(rows, "term string, coefficient double")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Passenger rows complete in the modelling columns.
+COMPLETE_PASSENGERS_SQL = """
+SELECT passenger_id, survived, pclass, name, sex, age, sibsp, parch, fare, embarked
+FROM passengers
+WHERE passenger_id IS NOT NULL AND survived IS NOT NULL AND pclass IS NOT NULL
+  AND name IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL AND NOT (age::VARCHAR IN ('nan', '-nan'))
+  AND sibsp IS NOT NULL AND parch IS NOT NULL AND fare IS NOT NULL AND NOT (fare::VARCHAR IN ('nan', '-nan'))
+  AND embarked IS NOT NULL
+"""
+
+# Keyed 70/30 side of every passenger.
+PASSENGER_SIDES_SQL = """
+SELECT passenger_id,
+       (('0x' || substr(md5('12345:' || passenger_id), 1, 8))::BIGINT % 10000)::INTEGER AS bucket,
+       CASE WHEN ('0x' || substr(md5('12345:' || passenger_id), 1, 8))::BIGINT % 10000 < 7000
+            THEN 'train' ELSE 'test' END AS side
+FROM passengers
+"""
+
+# Categories of sex and embarked numbered by frequency, ties by code point.
+CATEGORY_NUMBERS_SQL = """
+WITH pairs AS (
+  SELECT 'sex' AS column_name, sex AS category FROM passengers WHERE sex IS NOT NULL
+  UNION ALL
+  SELECT 'embarked', embarked FROM passengers WHERE embarked IS NOT NULL),
+counts AS (SELECT column_name, category, count(*)::BIGINT AS frequency FROM pairs GROUP BY ALL)
+SELECT column_name, category, frequency,
+       (row_number() OVER (PARTITION BY column_name
+                           ORDER BY frequency DESC, category COLLATE "binary") - 1)::INTEGER
+         AS category_index
+FROM counts
+"""
+
+# Indicator list of each embarkation port, the last category all zeros.
+PORT_INDICATORS_SQL = """
+WITH counts AS (SELECT embarked AS category, count(*) AS frequency FROM passengers
+                WHERE embarked IS NOT NULL GROUP BY ALL),
+idx AS (SELECT category,
+               (row_number() OVER (ORDER BY frequency DESC, category COLLATE "binary") - 1)::INTEGER
+                 AS category_index,
+               count(*) OVER () AS m
+        FROM counts)
+SELECT category, category_index,
+       list_transform(range(m - 1), lambda p: CASE WHEN p = category_index THEN 1.0 ELSE 0.0 END)::DOUBLE[]
+         AS indicator
+FROM idx
+"""
+
+# Every field of every passenger as text, one row per field.
+PASSENGER_FIELDS_SQL = """
+SELECT passenger_id, position::INTEGER AS position, column_name, value FROM (
+  SELECT passenger_id, 1 AS position, 'survived' AS column_name, survived::VARCHAR AS value FROM passengers
+  UNION ALL SELECT passenger_id, 2, 'pclass', pclass::VARCHAR FROM passengers
+  UNION ALL SELECT passenger_id, 3, 'name', name FROM passengers
+  UNION ALL SELECT passenger_id, 4, 'sex', sex FROM passengers
+  UNION ALL SELECT passenger_id, 5, 'age', age::VARCHAR FROM passengers
+  UNION ALL SELECT passenger_id, 6, 'sibsp', sibsp::VARCHAR FROM passengers
+  UNION ALL SELECT passenger_id, 7, 'parch', parch::VARCHAR FROM passengers
+  UNION ALL SELECT passenger_id, 8, 'ticket', ticket FROM passengers
+  UNION ALL SELECT passenger_id, 9, 'fare', fare::VARCHAR FROM passengers
+  UNION ALL SELECT passenger_id, 10, 'cabin', cabin FROM passengers
+  UNION ALL SELECT passenger_id, 11, 'embarked', embarked FROM passengers)
+"""

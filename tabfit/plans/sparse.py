@@ -133,3 +133,14 @@ def sparse_best_model_coefficients(spark: SparkSession, base_dir: str) -> DataFr
     data, _, model, _ = _tuned(spark, base_dir)
     data.unpersist()
     return _term_rows(spark, model.coefficients.toArray(), model.intercept)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Dense feature list of every example, 0.0 where no index is listed.
+DENSE_EXAMPLES_SQL = """
+SELECT example_id, label, label_class,
+       list_transform(range(1, num_features + 1),
+                      lambda i: coalesce(feat_val[list_position(feat_idx, i)], 0.0))::DOUBLE[] AS features
+FROM sparse_examples
+"""

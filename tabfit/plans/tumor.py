@@ -88,3 +88,12 @@ def tumor_pca_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
             f"{run_dir(spark, 'tumor_pca_clusters')}/assignments")
     finally:
         projected.unpersist()
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Mean and sample standard deviation of each measurement column.
+MEASUREMENT_STATISTICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i}::INTEGER AS position, '{c}' AS feature, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS std FROM tumor_measurements"
+    for i, c in enumerate(TUMOR_FEATURES))

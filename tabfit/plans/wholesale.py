@@ -145,3 +145,16 @@ __all__ = [
     "scaled_customer_segments", "spend_mix_l1", "spend_mix_segments", "scaled_by_std",
     "write_table",
 ]
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+# Each customer's spend as shares of the row's total spend.
+SPEND_SHARES_SQL = """
+SELECT customer_id,
+       CASE WHEN s = 0 THEN [fresh, milk, grocery, frozen, detergents_paper, delicassen]::DOUBLE[]
+            ELSE [fresh / s, milk / s, grocery / s, frozen / s, detergents_paper / s,
+                  delicassen / s]::DOUBLE[] END AS shares
+FROM (SELECT *, (abs(fresh) + abs(milk) + abs(grocery) + abs(frozen) + abs(detergents_paper)
+                 + abs(delicassen))::DOUBLE AS s FROM wholesale_spend)
+"""
