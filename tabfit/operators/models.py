@@ -157,8 +157,11 @@ def fit_kmeans(df: DataFrame, arr: str, k: int, seed: int = 1, max_iter: int = 3
     Lloyd steps run as DataFrame aggregates; an empty cluster restarts with
     the next seed. Clusters are numbered by ascending coordinate
     ``order_by`` of their centre. Only k x d numbers reach the driver.
+    Rows whose array is null or holds a null or NaN are left out.
     """
-    data = df.select(F.col(arr).cast("array<double>").alias(arr)).persist()
+    values = F.col(arr).cast("array<double>")
+    usable = values.isNotNull() & ~F.exists(values, lambda v: v.isNull() | F.isnan(v))
+    data = df.select(values.alias(arr)).where(usable).persist()
     try:
         d = len(data.first()[arr]) if data.first() is not None else 0
         for attempt in range(10):

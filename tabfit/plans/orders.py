@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import keyed_bucket, ntz_epoch_seconds, ntz_hour
+from tabfit.functions.columns import complete_rows, keyed_bucket, ntz_epoch_seconds, ntz_hour
 from tabfit.operators.evaluate import confusion_counts, metric_rows, regression_metrics
 from tabfit.operators.features import (assemble_array, assemble_vector, fit_categories,
                                        fit_pca, one_hot_columns, project, to_vector)
@@ -130,8 +130,11 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def ols_summary(spark: SparkSession, frame: DataFrame, features) -> DataFrame:
     """Least squares with intercept of label on ``features``: coefficient
-    rows and training r2, mse, rmse and n_rows."""
-    data = assemble_vector(frame.select("label", *features), features).persist(
+    rows and training r2, mse, rmse and n_rows. Rows with a null or NaN
+    label or feature cannot be fitted and are left out."""
+    cols = ["label", *features]
+    frame = frame.select(*cols).where(complete_rows(cols, cols))
+    data = assemble_vector(frame, features).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_linear(data)
@@ -157,7 +160,8 @@ def customer_spend_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_tuned_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """12 penalised revenue regressions chosen by validation RMSE, with
     penalties on the label's scale (10000 and 0.1)."""
-    frame = order_frame(_t(spark, base_dir, "lineitem"))
+    cols = ["label", *ORDER_FEATURES]
+    frame = order_frame(_t(spark, base_dir, "lineitem")).where(complete_rows(cols, cols))
     data = assemble_vector(frame, ORDER_FEATURES).select("id", "label", "features").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -225,7 +229,7 @@ def part_type_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blob_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-means with k = 3 on the planted two-dimensional groups."""
-    frame = blob_frame(_t(spark, base_dir, "embeddings"))
+    frame = blob_frame(_t(spark, base_dir, "embeddings")).where(complete_rows(["x", "y"], ["x", "y"]))
     res = fit_kmeans(frame.select(F.array("x", "y").alias("p")), "p", 3, seed=1, order_by=0)
     rows = [(i, float(c[0]), float(c[1]), int(res.sizes[i]), float(res.cost))
             for i, c in enumerate(res.centers)]
@@ -236,7 +240,9 @@ def blob_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_feature_pca(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """Per-order features scaled by their sample std and projected on the
     two leading principal components, rows not centred; written as a table."""
-    scaled = scaled_by_std(order_frame(_t(spark, base_dir, "lineitem")), ORDER_FEATURES, "x") \
+    frame = order_frame(_t(spark, base_dir, "lineitem")) \
+        .where(complete_rows(ORDER_FEATURES, ORDER_FEATURES))
+    scaled = scaled_by_std(frame, ORDER_FEATURES, "x") \
         .select("id", "x").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pca = fit_pca(scaled.select(to_vector("x").alias("v")), "v", k)
