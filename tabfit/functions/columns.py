@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -79,22 +79,53 @@ def complete_rows(columns: Sequence[str], double_columns: Sequence[str]) -> Colu
     return cond
 
 
-def dense_from_sparse(indices: str | Column, values: str | Column, width: str | Column,
-                      one_based: bool = True) -> Column:
-    """Dense array<double> of ``width`` from parallel index/value arrays.
-
-    Missing positions are 0.0. Built with map_from_arrays and transform, so
-    each row is expanded inside the JVM without a Python worker.
-    """
-    idx = _col(indices)
-    if one_based:
-        idx = F.transform(idx, lambda i: i - 1)
-    lookup = F.map_from_arrays(idx, F.transform(_col(values), lambda v: v.cast("double")))
-    positions = F.sequence(F.lit(0), _col(width) - 1)
-    return F.when(
-        _col(width) > 0,
-        F.transform(positions, lambda p: F.coalesce(F.element_at(lookup, p), F.lit(0.0))),
-    ).otherwise(F.array().cast("array<double>"))
+def sorted_entries(indices: str | Column, values: str | Column, width: str | Column,
+                   one_based: bool = True) -> Column:
+    """(i, v) entries sorted by i, 1-based i kept within 1..width."""
+    w = _col(width)
+    shift = 0 if one_based else 1
+    pairs = F.arrays_zip(F.transform(_col(indices), lambda i: i + F.lit(shift)).alias("i"),
+                         F.transform(_col(values), lambda v: v.cast("double")).alias("v"))
+    return F.filter(F.array_sort(pairs), lambda e: (e["i"] >= 1) & (e["i"] <= w))
+
+
+def distinct_entries(entries: str | Column) -> Column:
+    """Sorted entries with repeated indices dropped (the first is kept)."""
+    e = _col(entries)
+    return F.filter(e, lambda x, k: (k == 0) | (x["i"] != e[k - 1]["i"]))
+
+
+def dense_from_entries(entries: str | Column, width: str | Column) -> Column:
+    """Dense array<double> of ``width`` from sorted, distinct entries (see
+    :func:`distinct_entries`): each entry adds a run of zeros up to its
+    position and its value, and a run of zeros pads the tail. Linear in
+    width plus entries."""
+    e = _col(entries)
+    w = _col(width)
+    n = F.size(e)
+
+    def piece(k: Column) -> Column:
+        gap = e[k]["i"] - F.when(k == 0, F.lit(0)).otherwise(e[k - 1]["i"]) - 1
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(e[k]["v"]))
+
+    body = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece))
+    tail = F.array_repeat(F.lit(0.0), w - F.when(n > 0, e[n - 1]["i"]).otherwise(F.lit(0)))
+    dense = F.when(n > 0, F.concat(body, tail)).otherwise(F.array_repeat(F.lit(0.0), w))
+    return F.when(w > 0, dense).otherwise(F.array().cast("array<double>"))
+
+
+def with_dense_array(df: DataFrame, out: str, indices: str | Column, values: str | Column,
+                     width: str | Column, one_based: bool = True) -> DataFrame:
+    """Add ``out``: the dense array<double> of ``width`` holding the listed
+    values at their indices and 0.0 elsewhere. The sorted entries are a
+    column of their own (evaluated once per row): an expression used inside
+    an array lambda would otherwise be evaluated again for every element."""
+    sorted_tmp, tmp = f"_{out}_sorted", f"_{out}_entries"
+    w = _col(width)
+    return (df.withColumn(sorted_tmp, sorted_entries(indices, values, w, one_based))
+              .withColumn(tmp, distinct_entries(sorted_tmp))
+              .withColumn(out, dense_from_entries(tmp, w))
+              .drop(sorted_tmp, tmp))
 
 
 def l1_normalize(arr: str | Column) -> Column:

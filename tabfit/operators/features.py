@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import l1_normalize
+from tabfit.session import spread
 
 
 # ---------------------------------------------------------------- categories
@@ -170,14 +171,18 @@ def fit_pca(df: DataFrame, input_col: str, k: int) -> PCAResult:
     Signs are made canonical (largest-magnitude entry positive) because an
     eigenvector's sign is arbitrary.
     """
-    model = PCA(k=k, inputCol=input_col, outputCol="_pca").fit(df.select(input_col))
+    data = spread(df.select(input_col)).persist()
+    try:
+        model = PCA(k=k, inputCol=input_col, outputCol="_pca").fit(data)
+        variances = data.select(Summarizer.variance(F.col(input_col)).alias("v")).first()["v"]
+    finally:
+        data.unpersist()
     pc = model.pc.toArray().copy()
     shares = np.array(model.explainedVariance.toArray(), dtype=float)
     for j in range(pc.shape[1]):
         i = int(np.argmax(np.abs(pc[:, j])))
         if pc[i, j] < 0:
             pc[:, j] = -pc[:, j]
-    variances = df.select(Summarizer.variance(F.col(input_col)).alias("v")).first()["v"]
     trace = float(np.sum(variances.toArray()))
     return PCAResult(loadings=pc, eigenvalues=shares * trace, shares=shares)
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.columns import sigmoid, squared_distance
 from tabfit.operators.features import assemble_vector
+from tabfit.session import spread
 
 
 # ------------------------------------------------------------------ linear
@@ -45,6 +46,7 @@ def fit_linear(df: DataFrame, features: Sequence[str] | None = None, label: str
     """
     if features is not None:
         df = assemble_vector(df, features, features_col)
+    df = spread(df)
     lr = LinearRegression(featuresCol=features_col, labelCol=label, regParam=reg_param,
                           elasticNetParam=elastic_net_param, fitIntercept=fit_intercept,
                           standardization=True, solver="normal", tol=tol, maxIter=max_iter)
@@ -85,6 +87,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str] | None = None, label: st
     reg_param * (a * L1 + (1 - a) * L2 / 2) on standardised weights."""
     if features is not None:
         df = assemble_vector(df, features, features_col)
+    df = spread(df)
     lr = LogisticRegression(featuresCol=features_col, labelCol=label, regParam=reg_param,
                             elasticNetParam=elastic_net_param, standardization=True,
                             family="binomial", tol=tol, maxIter=max_iter, threshold=threshold)
@@ -161,7 +164,7 @@ def fit_kmeans(df: DataFrame, arr: str, k: int, seed: int = 1, max_iter: int = 3
     """
     values = F.col(arr).cast("array<double>")
     usable = values.isNotNull() & ~F.exists(values, lambda v: v.isNull() | F.isnan(v))
-    data = df.select(values.alias(arr)).where(usable).persist()
+    data = spread(df.select(values.alias(arr)).where(usable)).persist()
     try:
         d = len(data.first()[arr]) if data.first() is not None else 0
         for attempt in range(10):
@@ -256,7 +259,7 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     stds = [float(stats[f"s{i}"] or 0.0) or 1.0 for i in range(len(features))]
     z = [F.lit(1.0)] + [(F.col(c).cast("double") - F.lit(m)) / F.lit(s)
                         for c, m, s in zip(features, means, stds)]
-    data = (df.select(F.col(group).cast("bigint").alias("grp"),
+    data = (spread(df).select(F.col(group).cast("bigint").alias("grp"),
                       F.col(label).cast("double").alias("y"),
                       F.array(*z).alias("z"))
               .persist())

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from tabfit.operators.evaluate import regression_metrics
 from tabfit.operators.models import fit_linear
+from tabfit.session import spread
 
 
 def param_grid(**values: Sequence) -> list[dict]:
@@ -57,8 +58,8 @@ def search_linear(fit_rows: DataFrame, validation_rows: DataFrame, grid: Sequenc
     ``metric`` ('rmse' or 'r2') on ``validation_rows``. Both frames hold an
     assembled vector column ``features_col`` and ``label``."""
     fit = fit or fit_linear
-    fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    validation_rows = validation_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = spread(fit_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    validation_rows = spread(validation_rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(i_params):
         i, params = i_params

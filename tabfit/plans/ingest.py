@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import dense_from_sparse
+from tabfit.functions.columns import with_dense_array
 from tabfit.operators.models import fit_kmeans, kmeans_center_rows
 from tabfit.session import run_dir, write_table
 from tabfit.sources.lines import csv_from_lines, libsvm_from_lines, ragged_csv_from_lines
@@ -75,8 +75,8 @@ def point_clustering(spark: SparkSession, base_dir: str, k: int = 2) -> DataFram
     parsed = libsvm_from_lines(point_lines(_lines(spark, base_dir)))
     width = parsed.select("width").first()
     width = int(width[0]) if width else 0
-    points = parsed.select(
-        dense_from_sparse("indices", "values", F.lit(width), one_based=False).alias("x"))
+    points = with_dense_array(parsed, "x", "indices", "values", F.lit(width),
+                              one_based=False).select("x")
     res = fit_kmeans(points, "x", k, seed=1, order_by=0)
     return kmeans_center_rows(spark, res, list(range(width)), name_col="position")
 

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.columns import dense_from_sparse, keyed_bucket
+from tabfit.functions.columns import keyed_bucket, with_dense_array
 from tabfit.operators.features import fit_pca, project, to_vector
 from tabfit.operators.models import fit_linear, fit_logistic
 from tabfit.operators.tuning import param_grid, search_linear
@@ -24,7 +24,7 @@ def _examples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _dense(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", dense_from_sparse("feat_idx", "feat_val", "num_features"))
+    return with_dense_array(df, "features", "feat_idx", "feat_val", "num_features")
 
 
 def _width(df: DataFrame) -> int:

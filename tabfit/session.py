@@ -71,6 +71,14 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer
+    partitions than the cluster has cores (one small file is one task).
+    Large inputs already split into many partitions and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a folder this run created and read it back.
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from numeric import bucket, logistic_newton
-from tabfit.functions.columns import (dense_from_sparse, epoch_seconds, keyed_bucket, l1_normalize,
+from tabfit.functions.columns import (with_dense_array, epoch_seconds, keyed_bucket, l1_normalize,
                                       ntz_epoch_seconds, ntz_hour, utc_hour)
 from tabfit.operators.evaluate import confusion_counts, regression_metrics
 from tabfit.operators.features import category_index, fit_categories, one_hot_columns, one_hot_table
@@ -109,8 +109,12 @@ def test_dense_from_sparse_and_l1(spark):
     df = spark.createDataFrame(
         [([1, 3], [2.0, 0.0], 4), ([], [], 4), ([4], [-1.0], 4)],
         "i array<int>, v array<double>, n int")
-    dense = [r.d for r in df.select(dense_from_sparse("i", "v", "n").alias("d")).collect()]
+    dense = [r.d for r in with_dense_array(df, "d", "i", "v", "n").collect()]
     assert dense == [[2.0, 0.0, 0.0, 0.0], [0.0] * 4, [0.0, 0.0, 0.0, -1.0]]
+    # Unsorted, repeated and out-of-range indices.
+    odd = spark.createDataFrame([([3, 1, 3, 9, 0], [5.0, 1.0, 6.0, 7.0, 8.0], 4)],
+                                "i array<int>, v array<double>, n int")
+    assert with_dense_array(odd, "d", "i", "v", "n").first().d == [1.0, 0.0, 5.0, 0.0]
     arr = spark.createDataFrame([([0.0, 0.0],), ([1.0, -3.0],)], "a array<double>")
     assert [r.s for r in arr.select(l1_normalize("a").alias("s")).collect()] == [[0.0, 0.0], [0.25, -0.75]]
 
