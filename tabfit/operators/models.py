@@ -17,6 +17,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import os
+import time
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.columns import sigmoid, squared_distance
 from tabfit.operators.features import assemble_vector
-from tabfit.session import spread
+from tabfit.session import ensure_checkpoint_dir, spread
 
 
 # ------------------------------------------------------------------ linear
@@ -238,7 +241,8 @@ def _newton_step(pdf_iter, d: int):
 
 def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
                           label: str = "label", max_iter: int = 50, tol: float = 1e-9,
-                          max_weight: float = 40.0) -> DataFrame:
+                          max_weight: float = 40.0,
+                          broadcast_groups: int = 100_000) -> DataFrame:
     """Unpenalised logistic regression with intercept for every group at once.
 
     Features are standardised with global statistics, then each Newton step
@@ -252,6 +256,7 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     intercept and term j the j-th feature, in original units.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     d = len(features) + 1
     stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)],
                    *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]).first()
@@ -266,9 +271,16 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     weights = (data.select("grp").distinct()
                    .withColumn("w", F.array_repeat(F.lit(0.0), d))
                    .checkpoint(eager=True))
+    # One small row per group. Below the bound the weights are broadcast, so
+    # no step shuffles the data; above it they are joined by key.
+    n_groups = weights.count()
+    small = n_groups <= broadcast_groups
+    # Weights of about 50,000 groups per partition.
+    out_parts = max(1, n_groups // 50_000 + 1)
+    t0 = time.time()
     try:
         for _ in range(max_iter):
-            joined = data.join(weights, "grp")
+            joined = data.join(F.broadcast(weights) if small else weights, "grp")
             margin = F.aggregate(F.zip_with(F.col("z"), F.col("w"), lambda a, b: a * b),
                                  F.lit(0.0), lambda s, v: s + v)
             scored = joined.select("grp", "y", "z", "w", sigmoid(margin).alias("p"))
@@ -286,8 +298,10 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
                                 F.array(*h_full).alias("h"))
             stepped = packed.mapInPandas(lambda it: _newton_step(it, d),
                                          "grp bigint, w array<double>, step double, miss bigint")
-            weights = stepped.checkpoint(eager=True)
+            weights = stepped.coalesce(out_parts).checkpoint(eager=True)
             biggest = weights.agg(F.max("step")).first()[0]
+            if os.environ.get("TABFIT_TRACE"):
+                print("newton step", _, biggest, time.time() - t0, flush=True)
             if biggest is None or biggest < tol:
                 break
         # Back to original units: w_j / s_j, intercept b - sum w_j m_j / s_j.

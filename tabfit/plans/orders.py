@@ -174,38 +174,46 @@ def order_tuned_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ classifiers
 
 def _logistic_confusion(train: DataFrame, test: DataFrame, features) -> DataFrame:
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit_logistic(train.withColumn("label", F.col("label").cast("double")), features)
-    finally:
-        train.unpersist()
+    model = fit_logistic(train.withColumn("label", F.col("label").cast("double")), features)
     scored = model.transform(assemble_vector(test, features))
     return confusion_counts(scored)
 
 
+def _collected(df: DataFrame) -> DataFrame:
+    """A tiny result (a few rows) as a local table, so the caller's frames
+    can be released without invalidating it."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def order_priority_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Large-order classifier from status, priority, quantity, line count and
     discount; categories and weights learned on the keyed 70% side."""
     frame = drop_nulls(mixed_frame(_t(spark, base_dir, "lineitem"), _t(spark, base_dir, "orders")))
-    b = keyed_bucket("id", "12345")
-    train, test = frame.where(b < 7000), frame.where(b >= 7000)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    cats = fit_categories(train, ["o_orderstatus", "priority"])
-    train_enc, names = one_hot_columns(train, cats)
-    test_enc, _ = one_hot_columns(test, cats)
-    features = names["o_orderstatus"] + names["priority"] + ["total_qty", "n_lines", "avg_discount"]
-    result = _logistic_confusion(train_enc, test_enc, features)
-    train.unpersist()
-    return result
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        b = keyed_bucket("id", "12345")
+        train, test = frame.where(b < 7000), frame.where(b >= 7000)
+        cats = fit_categories(train, ["o_orderstatus", "priority"])
+        train_enc, names = one_hot_columns(train, cats)
+        test_enc, _ = one_hot_columns(test, cats)
+        features = (names["o_orderstatus"] + names["priority"]
+                    + ["total_qty", "n_lines", "avg_discount"])
+        return _collected(_logistic_confusion(train_enc, test_enc, features))
+    finally:
+        frame.unpersist()
 
 
 def event_label_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Planted event label from value and hour of day, keyed 70/30 split."""
     frame = drop_nulls(event_frame(_t(spark, base_dir, "events")),
                        ["id", "value", "hour_of_day", "label"])
-    b = keyed_bucket("id", "12345")
-    return _logistic_confusion(frame.where(b < 7000), frame.where(b >= 7000),
-                               ["value", "hour_of_day"])
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        b = keyed_bucket("id", "12345")
+        return _collected(_logistic_confusion(frame.where(b < 7000), frame.where(b >= 7000),
+                                              ["value", "hour_of_day"]))
+    finally:
+        frame.unpersist()
 
 
 def event_time_features(spark: SparkSession, base_dir: str) -> DataFrame:

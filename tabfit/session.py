@@ -71,12 +71,28 @@ def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer
-    partitions than the cluster has cores (one small file is one task).
-    Large inputs already split into many partitions and pass unchanged."""
+ROWS_PER_PARTITION = 1_000_000
+
+
+def spread(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Partition ``df`` for iterative work (model fits pass over it many
+    times): at least one partition per core, and no more than one per
+    ``rows_per_partition`` rows beyond that.
+
+    Too few partitions (one small file is one task) leave cores idle and
+    are spread round-robin; far too many (a 200-way shuffle of a small
+    frame) make every pass pay for hundreds of tiny tasks and are merged
+    without a shuffle. Large inputs already sized this way pass unchanged.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    parts = df.rdd.getNumPartitions()
+    if parts < cores:
+        return df.repartition(cores)
+    if parts > 4 * cores:
+        target = max(cores, -(-df.count() // rows_per_partition))
+        if target < parts:
+            return df.coalesce(target)
+    return df
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
