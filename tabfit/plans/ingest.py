@@ -4,12 +4,14 @@ row number, and LIBSVM point files, which are then clustered."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import with_dense_array
 from tabfit.operators.models import fit_kmeans, kmeans_center_rows
 from tabfit.session import run_dir, write_table
+from tabfit.sources.files import read_csv, read_libsvm, read_ragged_csv
 from tabfit.sources.lines import csv_from_lines, libsvm_from_lines, ragged_csv_from_lines
 from tabfit.sources.tables import read_table
 
@@ -174,3 +176,38 @@ cost AS (
 SELECT cluster::INTEGER AS cluster, position::INTEGER AS position, center,
        size::BIGINT AS size, cost FROM c, cost
 """
+
+
+# ------------------------------------------------------- exports as files
+#
+# The same exports as files: ``<base>/spend/<export>/``,
+# ``<base>/measures/<export>/`` and ``<base>/points/<export>/``, each export
+# folder holding its text in one or more part files.
+
+def _export_name():
+    """Name of the export folder a row was read from."""
+    return F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]+$", 1)
+
+
+def spend_files(spark: SparkSession, base: str) -> DataFrame:
+    """Spend CSV export files (header line, CRLF endings, spaces in names)
+    read with the declared schema, one row per data line, with the export
+    each came from."""
+    schema = ", ".join(f"{name} {dtype}" for name, dtype in SPEND_COLUMNS.items())
+    df = read_csv(spark, f"{base}/spend/*", schema=schema)
+    return df.select(_export_name().alias("file_name"), *SPEND_COLUMNS)
+
+
+def measure_files(spark: SparkSession, base: str) -> DataFrame:
+    """Measurement export files whose rows carry an unnamed leading row
+    number, realigned to their header names."""
+    df = read_ragged_csv(spark, f"{base}/measures/*")
+    return df.select(_export_name().alias("file_name"), "row_no", *MEASURE_COLUMNS)
+
+
+def point_files(spark: SparkSession, base: str) -> DataFrame:
+    """LIBSVM export files: label and dense point coordinates (0-based
+    positions, width of the widest point)."""
+    df = read_libsvm(spark, f"{base}/points/*")
+    return df.select(_export_name().alias("file_name"), "label",
+                     vector_to_array("features").alias("features"))
