@@ -115,6 +115,15 @@ def assemble_vector(df: DataFrame, columns: Sequence[str], output: str = "featur
                            handleInvalid="error").transform(df)
 
 
+def compressed_vector(df: DataFrame, arr: str, output: str) -> DataFrame:
+    """Add ``output``: the array as an MLlib vector in its compact form,
+    sparse when most entries are zero. Fits then cost O(non-zeros) per row
+    (O(non-zeros squared) for a Gram matrix) instead of O(width)."""
+    tmp = f"_{output}_dense"
+    return VectorAssembler(inputCols=[tmp], outputCol=output, handleInvalid="error") \
+        .transform(df.withColumn(tmp, array_to_vector(F.col(arr)))).drop(tmp)
+
+
 def l1_normalize_array(arr: str | Column) -> Column:
     """Shares of the L1 norm; a zero array stays zero (see functions.columns)."""
     return l1_normalize(arr)
@@ -162,6 +171,8 @@ class PCAResult:
     loadings: np.ndarray
     eigenvalues: np.ndarray
     shares: np.ndarray
+    model: object = None
+    signs: tuple = ()
 
 
 def fit_pca(df: DataFrame, input_col: str, k: int) -> PCAResult:
@@ -179,12 +190,24 @@ def fit_pca(df: DataFrame, input_col: str, k: int) -> PCAResult:
         data.unpersist()
     pc = model.pc.toArray().copy()
     shares = np.array(model.explainedVariance.toArray(), dtype=float)
+    signs = []
     for j in range(pc.shape[1]):
         i = int(np.argmax(np.abs(pc[:, j])))
-        if pc[i, j] < 0:
-            pc[:, j] = -pc[:, j]
+        signs.append(-1.0 if pc[i, j] < 0 else 1.0)
+        pc[:, j] *= signs[-1]
     trace = float(np.sum(variances.toArray()))
-    return PCAResult(loadings=pc, eigenvalues=shares * trace, shares=shares)
+    return PCAResult(loadings=pc, eigenvalues=shares * trace, shares=shares, model=model,
+                     signs=tuple(signs))
+
+
+def project_vectors(df: DataFrame, vec_col: str, pca: PCAResult, out: str) -> DataFrame:
+    """Add ``out``: x . V as array<double> for a vector column, using the
+    fitted MLlib model's own (BLAS) projection, then the canonical signs."""
+    model = pca.model.copy().setInputCol(vec_col).setOutputCol(f"_{out}_v")
+    projected = model.transform(df)
+    signs = F.array(*[F.lit(float(s)) for s in pca.signs])
+    arr = F.zip_with(vector_to_array(F.col(f"_{out}_v"), "float64"), signs, lambda a, b: a * b)
+    return projected.withColumn(out, arr).drop(f"_{out}_v")
 
 
 def project(arr: str | Column, loadings: np.ndarray) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import keyed_bucket, with_dense_array
-from tabfit.operators.features import fit_pca, project, to_vector
+from tabfit.operators.features import compressed_vector, fit_pca, project_vectors
 from tabfit.operators.models import fit_linear, fit_logistic
 from tabfit.operators.tuning import param_grid, search_linear
 from tabfit.session import run_dir, write_table
@@ -42,11 +42,11 @@ def vector_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_pca(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Projection of every example on the top three principal directions of
     the feature covariance, rows not centred; one row per component."""
-    dense = _dense(_examples(spark, base_dir)).select("example_id", "features").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    dense = compressed_vector(_dense(_examples(spark, base_dir)), "features", "v").select(
+        "example_id", "v").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pca = fit_pca(dense.select(to_vector("features").alias("v")), "v", k)
-        projected = dense.select("example_id", project("features", pca.loadings).alias("p"))
+        pca = fit_pca(dense.select("v"), "v", k)
+        projected = project_vectors(dense, "v", pca, "p").select("example_id", "p")
         out = run_dir(spark, "vector_pca")
         result = write_table(
             projected.select("example_id", F.posexplode("p").alias("component", "value"))
@@ -67,9 +67,9 @@ def sparse_penalized_classifier(spark: SparkSession, base_dir: str,
     """Elastic-net logistic regression on all examples, fitted to
     convergence; one coefficient row per feature position plus the
     intercept. The coefficient table is written as well."""
-    data = _dense(_examples(spark, base_dir)).select(
-        F.col("label_class").cast("double").alias("label"), to_vector("features").alias("features")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    dense = _dense(_examples(spark, base_dir)).select(
+        F.col("label_class").cast("double").alias("label"), F.col("features").alias("x"))
+    data = compressed_vector(dense, "x", "features").drop("x").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_logistic(data, None, reg_param=reg_param, elastic_net_param=elastic_net_param,
                              tol=1e-12, max_iter=2000)
@@ -102,8 +102,8 @@ def candidate_rows(spark: SparkSession, cands) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _dense(_examples(spark, base_dir)).select(
-        "example_id", "label", to_vector("features").alias("features"))
+    dense = _dense(_examples(spark, base_dir)).select("example_id", "label", "features")
+    return compressed_vector(dense.withColumnRenamed("features", "x"), "x", "features").drop("x")
 
 
 def _tuned(spark: SparkSession, base_dir: str):
