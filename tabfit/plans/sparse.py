@@ -13,7 +13,7 @@ from tabfit.functions.columns import keyed_bucket, with_dense_array
 from tabfit.operators.features import compressed_vector, fit_pca, project_vectors
 from tabfit.operators.models import fit_linear, fit_logistic
 from tabfit.operators.tuning import param_grid, search_linear
-from tabfit.session import run_dir, write_table
+from tabfit.session import read_parquet_if_present, run_dir, store_path, write_table
 from tabfit.sources.tables import read_table
 
 REG_PARAMS = (0.1, 0.01)
@@ -106,9 +106,31 @@ def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
     return compressed_vector(dense.withColumnRenamed("features", "x"), "x", "features").drop("x")
 
 
+def _candidates_from(df: DataFrame):
+    from tabfit.operators.tuning import Candidate
+    return [Candidate(number=r.candidate,
+                      params={"reg_param": r.reg_param, "fit_intercept": r.fit_intercept,
+                              "elastic_net_param": r.elastic_net_param},
+                      metric=r.validation_rmse, is_best=r.is_best)
+            for r in sorted(df.collect(), key=lambda r: r.candidate)]
+
+
 def _tuned(spark: SparkSession, base_dir: str):
+    """The search result of ``base_dir`` (stored once, then reused, so the
+    refit and the reported winner always agree) and the refitted winner."""
     data = _prepared(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    cands, train, test = _search(spark, data, "example_id", REG_PARAMS)
+    path = store_path(spark, "sparse_search", base_dir)
+    stored = read_parquet_if_present(spark, path)
+    outer = keyed_bucket("example_id", "12345")
+    train, test = data.where(outer < 9000), data.where(outer >= 9000)
+    if stored is not None:
+        cands = _candidates_from(stored)
+    else:
+        cands, train, test = _search(spark, data, "example_id", REG_PARAMS)
+        try:
+            candidate_rows(spark, cands).coalesce(1).write.mode("errorifexists").parquet(path)
+        except Exception:
+            cands = _candidates_from(spark.read.parquet(path))  # stored meanwhile
     best = next(c for c in cands if c.is_best)
     model = fit_linear(train, None, **best.params)
     return data, cands, model, test
