@@ -1,15 +1,21 @@
 """Keyed upsert into a persistent Parquet table, without a table format.
 
-The table is a folder of immutable versions, ``<target>/v=<n>``, and a
-commit log, ``<target>/_log``, that lists finished versions. A merge reads
-the newest committed version, keeps per key the row with the greatest
-version column among stored and incoming rows, writes the result as the
-next version and then appends that version to the log. Readers only ever
-see committed versions; a merge that dies before its log entry leaves an
-orphan folder that no reader looks at.
-
-The rule "newest wins, ties keep what is stored" makes a merge idempotent
-and independent of the order and batching of the incoming snapshots.
+Layout under ``<target>``:
+
+* ``data/v=<n>/bucket=<b>/`` holds the rows of hash bucket ``b`` as
+  rewritten by merge ``n``. Rows are bucketed by ``pmod(xxhash64(key), B)``.
+* ``_manifest/v=<n>/`` lists, for every bucket, the merge whose folder
+  holds its current rows.
+* ``_log/`` lists the committed merges.
+
+A merge reads the newest committed manifest, rewrites only the buckets its
+incoming keys fall in (keeping per key the row with the greatest version
+column among stored and incoming rows), writes the next manifest and only
+then appends the merge to the log. Readers only see committed manifests;
+a merge that dies before its log entry leaves orphan folders no reader
+looks at, and untouched buckets are never copied. The rule "newest wins,
+ties keep what is stored" makes merges idempotent and independent of the
+order and batching of the incoming snapshots.
 """
 
 from __future__ import annotations
@@ -18,10 +24,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+DEFAULT_BUCKETS = 64
 
-def _log(spark: SparkSession, target: str) -> DataFrame | None:
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        df = spark.read.parquet(f"{target}/_log")
+        df = spark.read.parquet(path)
         df.schema
         return df
     except AnalysisException:
@@ -29,38 +37,58 @@ def _log(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def current_version(spark: SparkSession, target: str) -> int:
-    log = _log(spark, target)
+    log = _read_or_none(spark, f"{target}/_log")
     if log is None:
         return 0
     v = log.agg(F.max("version")).first()[0]
     return int(v or 0)
 
 
-def read_current(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame | None:
-    """The newest committed version of the table, or None before the first merge."""
-    v = current_version(spark, target)
-    if v == 0:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{target}/v={v:09d}")
+def _manifest(spark: SparkSession, target: str, version: int) -> dict[int, int]:
+    """bucket -> merge holding its rows; one small row per bucket."""
+    if version == 0:
+        return {}
+    rows = spark.read.parquet(f"{target}/_manifest/v={version:09d}").collect()
+    return {int(r["bucket"]): int(r["data_version"]) for r in rows}
+
+
+def _bucket_paths(target: str, manifest: dict[int, int], buckets=None) -> list[str]:
+    chosen = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+    return [f"{target}/data/v={v:09d}/bucket={b}" for b, v in sorted(chosen.items())]
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    """The current table (newest committed merge), or None before the first."""
+    paths = _bucket_paths(target, _manifest(spark, target, current_version(spark, target)))
+    return spark.read.parquet(*paths) if paths else None
 
 
 def merge_newest(spark: SparkSession, target: str, updates: DataFrame, key: str,
-                 version: str) -> DataFrame:
-    """Upsert ``updates`` into ``target`` keyed by ``key``: a row replaces
-    the stored one only when its ``version`` is greater. Returns the new
-    current table."""
-    stored = read_current(spark, target)
-    tagged = updates.withColumn("_stored", F.lit(1))
-    if stored is not None:
-        tagged = stored.select(*updates.columns).withColumn("_stored", F.lit(0)) \
-                       .unionByName(tagged)
+                 version: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Upsert ``updates`` into ``target`` keyed by ``key``: a row replaces the
+    stored one only when its ``version`` is greater. Returns the new current
+    table. ``buckets`` is fixed by the first merge into a target."""
+    current = current_version(spark, target)
+    manifest = _manifest(spark, target, current)
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    incoming = updates.withColumn("_stored", F.lit(1)).withColumn("bucket", bucket)
+    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+    paths = _bucket_paths(target, manifest, touched)
+    combined = incoming
+    if paths:
+        stored = (spark.read.parquet(*paths).select(*updates.columns)
+                       .withColumn("_stored", F.lit(0)).withColumn("bucket", bucket))
+        combined = stored.unionByName(incoming)
     w = Window.partitionBy(key).orderBy(F.col(version).desc(), F.col("_stored").asc())
-    merged = (tagged.withColumn("_rn", F.row_number().over(w))
-                    .where(F.col("_rn") == 1).drop("_rn", "_stored"))
-    nxt = current_version(spark, target) + 1
-    path = f"{target}/v={nxt:09d}"
-    merged.write.mode("errorifexists").parquet(path)
+    merged = (combined.withColumn("_rn", F.row_number().over(w))
+                      .where(F.col("_rn") == 1).drop("_rn", "_stored"))
+    nxt = current + 1
+    merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket") \
+          .parquet(f"{target}/data/v={nxt:09d}")
+    for b in touched:
+        manifest[b] = nxt
+    spark.createDataFrame(sorted(manifest.items()), "bucket int, data_version bigint") \
+         .coalesce(1).write.mode("errorifexists").parquet(f"{target}/_manifest/v={nxt:09d}")
     spark.createDataFrame([(nxt,)], "version bigint").coalesce(1) \
          .write.mode("append").parquet(f"{target}/_log")
-    return spark.read.parquet(path)
+    return read_current(spark, target)
