@@ -210,7 +210,8 @@ def test_upsert_is_idempotent_and_order_free(spark):
     # A merge rewrites only the buckets its keys fall in.
     one = spark.createDataFrame([(3, "z", t(2025, 4, 1))], "customer_id bigint, v string, updated_at timestamp")
     merge_newest(spark, b, one, "customer_id", "updated_at")
-    assert len(os.listdir(os.path.join(b, "data", "v=000000003"))) <= 2  # one bucket + _SUCCESS
+    written = [d for d in os.listdir(os.path.join(b, "data", "v=000000003")) if d.startswith("bucket=")]
+    assert len(written) == 1
     assert sorted(map(tuple, read_current(spark, b).collect())) == sorted(
         [r if r[0] != 3 else (3, "z", t(2025, 4, 1)) for r in first])
 
