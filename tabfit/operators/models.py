@@ -17,9 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import os
-import time
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -277,7 +274,6 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     small = n_groups <= broadcast_groups
     # Weights of about 50,000 groups per partition.
     out_parts = max(1, n_groups // 50_000 + 1)
-    t0 = time.time()
     try:
         for _ in range(max_iter):
             joined = data.join(F.broadcast(weights) if small else weights, "grp")
@@ -300,8 +296,6 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
                                          "grp bigint, w array<double>, step double, miss bigint")
             weights = stepped.coalesce(out_parts).checkpoint(eager=True)
             biggest = weights.agg(F.max("step")).first()[0]
-            if os.environ.get("TABFIT_TRACE"):
-                print("newton step", _, biggest, time.time() - t0, flush=True)
             if biggest is None or biggest < tol:
                 break
         # Back to original units: w_j / s_j, intercept b - sum w_j m_j / s_j.

@@ -140,12 +140,6 @@ def spend_mix_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return kmeans_center_rows(spark, res, SPEND)
 
 
-__all__ = [
-    "customer_segments", "segment_assign", "segment_profile", "segment_k_sweep",
-    "scaled_customer_segments", "spend_mix_l1", "spend_mix_segments", "scaled_by_std",
-    "write_table",
-]
-
 
 # ------------------------------------------------------- reference SQL (DuckDB)
 
