@@ -55,9 +55,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def store_path(spark: SparkSession, kind: str, source: str) -> str:
-    """Stable location of an artifact (a saved model, a centre table) learned
-    from the tables under ``source``; later jobs on the same tables reuse it."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    """Location of an artifact (a saved model, a centre table, a search
+    result) learned from the tables under ``source``. Later jobs of the same
+    application on the same tables reuse it, so they agree with each other;
+    another application learns it afresh and never reads a stale artifact."""
+    key = f"{os.path.abspath(source)}|{spark.sparkContext.applicationId}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/tabfit/store/{kind}/{digest}"
 
 
