@@ -166,7 +166,6 @@ def fit_kmeans(df: DataFrame, arr: str, k: int, seed: int = 1, max_iter: int = 3
     usable = values.isNotNull() & ~F.exists(values, lambda v: v.isNull() | F.isnan(v))
     data = spread(df.select(values.alias(arr)).where(usable)).persist()
     try:
-        d = len(data.first()[arr]) if data.first() is not None else 0
         for attempt in range(10):
             km = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
                         featuresCol="_v", initMode="k-means||")
@@ -217,9 +216,6 @@ def assign_clusters(df: DataFrame, arr: str, centers: np.ndarray) -> DataFrame:
 
 # ------------------------------------------------- one logistic model per group
 
-GROUP_FIT_SCHEMA = "grp bigint, term_index int, coefficient double, converged boolean"
-
-
 def _newton_step(pdf_iter, d: int):
     """Solve H delta = g for each group's aggregated gradient and Hessian."""
     for pdf in pdf_iter:
