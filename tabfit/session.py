@@ -64,10 +64,14 @@ def store_path(spark: SparkSession, kind: str, source: str) -> str:
     return f"{work_dir(spark)}/tabfit/store/{kind}/{digest}"
 
 
-def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there."""
+def read_parquet_if_present(spark: SparkSession, path: str,
+                            base_path: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path`` (a folder or a glob), or None when
+    nothing was written there. ``base_path`` keeps partition columns when
+    ``path`` names some partition folders only."""
     try:
-        df = spark.read.parquet(path)
+        reader = spark.read.option("basePath", base_path) if base_path else spark.read
+        df = reader.parquet(path)
         df.schema  # resolves the path
         return df
     except AnalysisException:
