@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.columns import sigmoid, squared_distance
 from tabfit.operators.features import assemble_vector
-from tabfit.session import ensure_checkpoint_dir, spread
+from tabfit.session import run_dir, spread, write_table
 
 
 # ------------------------------------------------------------------ linear
@@ -233,7 +233,7 @@ def _newton_step(pdf_iter, d: int):
 
 
 def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
-                          label: str = "label", max_iter: int = 50, tol: float = 1e-9,
+                          label: str = "label", max_iter: int = 50, tol: float = 1e-6,
                           max_weight: float = 40.0,
                           broadcast_groups: int = 100_000) -> DataFrame:
     """Unpenalised logistic regression with intercept for every group at once.
@@ -246,10 +246,11 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     away (perfect separation, no finite optimum) get null coefficients.
 
     Returns (grp, term_index, coefficient, converged) with term 0 the
-    intercept and term j the j-th feature, in original units.
+    intercept and term j the j-th feature, in original units. Each step's
+    weights are written under a fresh run folder (see tabfit.session).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    steps_dir = run_dir(spark, "group_newton")
     d = len(features) + 1
     stats = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)],
                    *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]).first()
@@ -261,9 +262,13 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
                       F.col(label).cast("double").alias("y"),
                       F.array(*z).alias("z"))
               .persist())
-    weights = (data.select("grp").distinct()
-                   .withColumn("w", F.array_repeat(F.lit(0.0), d))
-                   .checkpoint(eager=True))
+    # Start from each group's base rate: intercept logit(mean y), weights 0.
+    rate = F.least(F.greatest(F.avg("y"), F.lit(1e-6)), F.lit(1 - 1e-6))
+    start = F.log(rate / (F.lit(1.0) - rate))
+    weights = write_table(
+        data.groupBy("grp").agg(start.alias("b0"))
+            .select("grp", F.concat(F.array("b0"), F.array_repeat(F.lit(0.0), d - 1)).alias("w")),
+        f"{steps_dir}/step=0")
     # One small row per group. Below the bound the weights are broadcast, so
     # no step shuffles the data; above it they are joined by key.
     n_groups = weights.count()
@@ -271,7 +276,7 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     # Weights of about 50,000 groups per partition.
     out_parts = max(1, n_groups // 50_000 + 1)
     try:
-        for _ in range(max_iter):
+        for step in range(1, max_iter + 1):
             joined = data.join(F.broadcast(weights) if small else weights, "grp")
             margin = F.aggregate(F.zip_with(F.col("z"), F.col("w"), lambda a, b: a * b),
                                  F.lit(0.0), lambda s, v: s + v)
@@ -290,7 +295,9 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
                                 F.array(*h_full).alias("h"))
             stepped = packed.mapInPandas(lambda it: _newton_step(it, d),
                                          "grp bigint, w array<double>, step double, miss bigint")
-            weights = stepped.coalesce(out_parts).checkpoint(eager=True)
+            # Each step's weights are written and read back: one job, and
+            # the next step starts from stored rows, not a growing lineage.
+            weights = write_table(stepped.coalesce(out_parts), f"{steps_dir}/step={step}")
             biggest = weights.agg(F.max("step")).first()[0]
             if biggest is None or biggest < tol:
                 break
@@ -301,7 +308,7 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
         # No finite optimum: the weights separate the classes perfectly, run
         # away, or are still moving when the iterations end.
         runaway = F.exists(F.col("w"), lambda x: (F.abs(x) > F.lit(max_weight)) | F.isnan(x))
-        ok = ~runaway & (F.col("miss") > 0) & (F.col("step") < F.lit(1e-6))
+        ok = ~runaway & (F.col("miss") > 0) & (F.col("step") < F.lit(tol))
         out = weights.select(
             "grp",
             F.posexplode(F.array(*orig)).alias("term_index", "coefficient"),
