@@ -25,13 +25,13 @@ def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "shop_customers")
 
 
-def customer_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all snapshots into a new current-state table keyed by
-    customer_id, then merge them again; the second merge changes nothing."""
-    target = f"{run_dir(spark, 'customer_snapshot_upsert')}/customers"
-    snapshots = _snapshots(spark, base_dir)
-    merge_newest(spark, target, snapshots, "customer_id", "updated_at")
-    return merge_newest(spark, target, snapshots, "customer_id", "updated_at")
+def customer_snapshot_upsert(spark: SparkSession, base_dir: str,
+                             target: str | None = None) -> DataFrame:
+    """Merge the snapshots into the current-state table keyed by customer_id
+    (a new table under the run folder unless ``target`` names an existing
+    one). Merging the same snapshots again changes nothing."""
+    target = target or f"{run_dir(spark, 'customer_snapshot_upsert')}/customers"
+    return merge_newest(spark, target, _snapshots(spark, base_dir), "customer_id", "updated_at")
 
 
 def spend_regression(spark: SparkSession, base_dir: str) -> DataFrame:
