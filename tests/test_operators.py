@@ -263,3 +263,13 @@ def test_keyed_bucket_column_matches_python(spark):
     df = spark.createDataFrame([(123,), (4567890123,)], "k bigint")
     got = [r.b for r in df.select(keyed_bucket("k", "54321").alias("b")).collect()]
     assert got == [bucket("54321", 123), bucket("54321", 4567890123)]
+
+
+def test_job_names_cover_every_table():
+    from tabfit.jobs import jobs
+    names = jobs()
+    for name in ("price_regression", "survival_classifier", "customer_segments", "scaled_pca",
+                 "tuned_sparse_regression", "points_libsvm_ingest", "spend_regression",
+                 "click_classifier", "order_revenue_regression"):
+        assert name in names
+    assert "order_frame" not in names and "click_model" not in names
