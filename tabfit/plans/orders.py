@@ -271,12 +271,16 @@ SELECT event_id, hour(ts)::INTEGER AS hour_of_day,
 FROM events
 """
 
-# The planted groups of the embedding points: their means, sizes and the
-# total squared deviation.
+# The planted groups of the embedding points with both coordinates: their
+# means, sizes and the total squared deviation.
 PLANTED_GROUPS_SQL = """
-WITH b AS (
+WITH p AS (
   SELECT vec_id % 3 AS g, embedding[1]::DOUBLE + 10 * (vec_id % 3) AS x,
          embedding[2]::DOUBLE AS y FROM embeddings),
+b AS (
+  SELECT * FROM p
+  WHERE x IS NOT NULL AND y IS NOT NULL
+    AND x::VARCHAR NOT IN ('nan', '-nan') AND y::VARCHAR NOT IN ('nan', '-nan')),
 c AS (SELECT g, avg(x) AS cx, avg(y) AS cy, count(*) AS size FROM b GROUP BY g)
 SELECT g::INTEGER AS cluster, cx AS center_x, cy AS center_y, size::BIGINT AS size,
        (SELECT sum((x - cx) * (x - cx) + (y - cy) * (y - cy)) FROM b JOIN c USING (g)) AS cost

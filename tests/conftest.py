@@ -38,16 +38,26 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(folder):
+    """A DuckDB connection with every table of ``folder`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for f in glob.glob(os.path.join(SF, "*.parquet")):
+    for f in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(f)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over(SF)
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_over(ODD)
+
+
 def norm(v, digits=6):
     """A value in a form both engines agree on."""
     if isinstance(v, float):
