@@ -4,7 +4,7 @@ defining conditions of their results."""
 import numpy as np
 import pytest
 
-from conftest import SF
+from conftest import ODD, SF
 from numeric import bucket, elastic_net, logistic_newton, ols, table
 from tabfit.plans import housing, orders, passengers, sparse, tumor, visits, wholesale
 from tabfit.sources.tables import TUMOR_FEATURES
@@ -14,11 +14,12 @@ def as_dict(df, key="name", value="value"):
     return {r[key]: r[value] for r in df.collect()}
 
 
-def test_price_regression_is_least_squares(spark):
-    got = housing.price_regression(spark, SF).collect()
+@pytest.mark.parametrize("base", [SF, ODD], ids=["sf0.01", "odd"])
+def test_price_regression_is_least_squares(spark, base):
+    got = housing.price_regression(spark, base).collect()
     coef = {r["name"]: r["value"] for r in got if r["section"] == "coefficient"}
     metric = {r["name"]: r["value"] for r in got if r["section"] == "metric"}
-    h = table(SF, "housing_areas")
+    h = table(base, "housing_areas")
     cols = housing.FEATURES + ["price"]
     h = h.dropna(subset=cols)
     b, w = ols(h[housing.FEATURES].to_numpy(), h["price"].to_numpy())
