@@ -104,8 +104,9 @@ def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 11),
-                    parallelism: int = 3) -> DataFrame:
-    """Cost and smallest cluster of a valid k-means result for each k."""
+                    parallelism: int = 9) -> DataFrame:
+    """Cost and smallest cluster of a valid k-means result for each k. The
+    fits are small and independent, so they run as concurrent Spark jobs."""
     data = _raw(_spend(spark, base_dir)).select("x").persist()
     try:
         def run(k):
