@@ -273,3 +273,12 @@ def test_job_names_cover_every_table():
                  "click_classifier", "order_revenue_regression"):
         assert name in names
     assert "order_frame" not in names and "click_model" not in names
+
+
+def test_command_line_runner_writes_a_job_result(spark, tmp_path):
+    from conftest import SF
+    from tabfit.__main__ import main
+    out = str(tmp_path / "blobs")
+    main(["blob_clustering", SF, "--out", out])
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.cluster for r in rows) == [0, 1, 2]
