@@ -7,10 +7,12 @@ are cheap to store and to compare.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import near_dup, quality, sharding
+from tabfit.llm import bpe, near_dup, packing, quality, sharding
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,3 +42,23 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return q.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"), "broken")
+
+
+def _tokenizer(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Pack all documents, each closed by id 2, into sequences of 1024 tokens."""
+    pieces = packing.cut_documents(_documents(spark, base_dir), _tokenizer(vocabulary), end_id=2, with_ids=False)
+    return packing.pack_pieces(pieces).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def bpe_round_trip(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document, decode it again and digest both."""
+    path = _tokenizer(vocabulary)
+    encoded = bpe.encode_documents(_documents(spark, base_dir), path)
+    return bpe.decode_documents(encoded, path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
