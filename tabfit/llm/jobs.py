@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import bpe, near_dup, packing, quality, sharding
+from tabfit.llm import bpe, near_dup, packing, quality, sharding, token_counts, top_k
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,3 +62,15 @@ def bpe_round_trip(spark: SparkSession, base_dir: str, vocabulary: str | None =
     return bpe.decode_documents(encoded, path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 largest inner products of every 50th vector with all others."""
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet")
+    return top_k.largest_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def piece_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and word pieces of every document, to size a training run."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_documents(spark, base_dir), token_counts.marked_vocabulary(path))

@@ -2,9 +2,9 @@
 
 A document's ids and an end id are cut into pieces only if they exceed the
 capacity; the first piece is then the shorter one. Pieces go, longest first,
-into the open sequence (or a new one) that leaves the sum of squared counts of
-open sequences per remaining gap smallest, which keeps gaps of every size at
-hand and few sequences part-filled.
+into the open sequence that leaves the sum of squared counts of open sequences
+per remaining gap smallest, which keeps gaps of every size at hand. A new
+sequence is opened only when no open one has room.
 
 Pieces are packed in groups of about ``GROUP`` pieces, one task each; a group
 leaves at most a few sequences part-filled, so the loss stays below a
@@ -81,19 +81,18 @@ class SumOfSquares:
 
     def place(self, length: int) -> tuple[int, int]:
         """The sequence for a piece of ``length`` and the piece's offset in it."""
-        # Change of the sum when a sequence with gap g turns into one with g - length.
         counts = self.counts[length:]
-        change = 2 * self.counts[:self.capacity + 1 - length] - 2 * counts + 2
-        change[0] -= 1 + 2 * self.counts[0]  # a full sequence no longer counts
-        usable = counts > 0
-        usable[-1] = True  # a new one
-        change[-1] = 2 * self.counts[self.capacity - length] + 1 if length < self.capacity else 0
-        gap = length + int(np.argmin(np.where(usable, change, np.iinfo(np.int64).max)))
-        if gap == self.capacity:
-            number, self.opened = self.opened, self.opened + 1
-        else:
+        if counts.any():
+            # Change of the sum when a sequence's gap g turns into g - length;
+            # a full sequence no longer counts.
+            change = 2 * (self.counts[:self.capacity + 1 - length] - counts + 1)
+            change[0] = 1 - 2 * counts[0]
+            gap = length + int(np.argmin(np.where(counts > 0, change, np.iinfo(np.int64).max)))
             number = self.open[gap].pop()
             self.counts[gap] -= 1
+        else:
+            gap, number = self.capacity, self.opened
+            self.opened += 1
         if gap > length:
             self.open[gap - length].append(number)
             self.counts[gap - length] += 1
