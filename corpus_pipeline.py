@@ -6,10 +6,15 @@ every stage's result and hands it to the next one.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabfit.llm.near_dup import drop_near_duplicates
+from tabfit.llm.packing import cut_documents, pack_pieces
 from tabfit.llm.quality import measure_quality
+from tabfit.llm.toxicity import learn_toxicity, score_toxicity
 from tabfit.session import run_dir, write_table
 
 
@@ -19,14 +24,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return judged.where("_quality.kept").select(docs.columns)
 
 
+def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the model learned from the labels table doesn't call toxic."""
+    model = learn_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), F.lit(True))
+    return score_toxicity(docs, model, out="_toxicity").where("_toxicity < 0.5").select(docs.columns)
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
     return drop_near_duplicates(docs)
 
 
+def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 1024 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_pieces(cut_documents(docs, vocabulary, end_id=2, with_ids=False))
+
+
 STAGES = [
     ("quality rules", keep_good_quality),
+    ("toxicity", keep_civil),
     ("near duplicates", keep_distinct),
+    ("packing", pack),
 ]
 
 

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -33,8 +32,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.llm.blocks import BLOCK_BYTES, new_block_id, squeeze, store_blocks, unsqueeze
 from tabfit.llm.columns import quoted
-from tabfit.session import run_dir
 
 # How byte-level BPE splits a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -44,7 +43,6 @@ SEGMENT = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Marks a word that is taken literally; other words stand for " " + word.
 LITERAL = "  "
 MAX_WORDS = 500_000
-BLOCK_BYTES = 8 << 20
 
 
 class Irregular(Exception):
@@ -157,15 +155,12 @@ def load_vocabulary(path: str) -> Vocabulary:
 def _blocks(special: dict[str, int], kind: pa.DataType) -> Callable:
     """Texts as blocks of word numbers with the block's word list."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = pa.Codec("zstd")
         keys, sizes, codes, numbers, held = [], [], array("I"), _Numbers(), 0
 
         def block() -> pa.RecordBatch:
-            # Bytes of equal weight together compress better.
-            planes = np.frombuffer(codes, np.uint8).reshape(-1, 4).T.tobytes()
             return pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().int >> 65]), pa.array([keys], pa.list_(kind)), pa.array([sizes], pa.list_(pa.int32())),
-                 pa.array([squeeze.compress(planes, asbytes=True)], pa.binary()), pa.array([list(numbers)], pa.list_(pa.string()))],
+                [pa.array([new_block_id()]), pa.array([keys], pa.list_(kind)), pa.array([sizes], pa.list_(pa.int32())),
+                 pa.array([squeeze(codes)], pa.binary()), pa.array([list(numbers)], pa.list_(pa.string()))],
                 ["block", "keys", "sizes", "codes", "words"])
 
         for batch in batches:
@@ -196,28 +191,21 @@ def encode_documents(df: DataFrame, vocabulary_path: str, key: str = "doc_id", t
         rows, key_type = rows.withColumn("key", F.col("key").cast("string")), "string"
     blocks = rows.mapInArrow(_blocks(vocabulary.special, arrow_type),
                              f"block long, keys array<{key_type}>, sizes array<int>, codes binary, words array<string>")
-    # Stored once, in buckets: the texts' word numbers are joined where they lie.
-    table = f"text_blocks_{uuid.uuid4().hex}"
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (blocks.write.format("parquet").option("path", run_dir(spark, "text-blocks")).option("compression", "zstd")
-     .bucketBy(parts, "block").saveAsTable(table))
-    blocks = spark.table(table)
-
-    placed = blocks.select("block", F.posexplode("words").alias("at", "word"))
+    blocks = store_blocks(blocks)
+    # Each distinct word meets in one task, whichever blocks it comes from.
+    placed = blocks.select("block", F.posexplode("words").alias("at", "word")).repartition("word")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(vocabulary)
         for batch in batches:
-            words = batch.column(0)
-            yield pa.RecordBatch.from_arrays([words, pa.array(map(encoder.__getitem__, words.to_pylist()), pa.binary())],
-                                             ["word", "ids"])
+            ids = pa.array(map(encoder.__getitem__, batch.column(2).to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], ["block", "at", "ids"])
 
-    encoded = placed.select("word").distinct().mapInArrow(encode_words, "word string, ids binary")
-    back = placed.join(encoded, "word").groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("encoded"))
+    encoded = placed.mapInArrow(encode_words, "block long, at int, ids binary")
+    back = encoded.groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("encoded"))
     joined = blocks.select("block", "keys", "sizes", "codes").join(back, "block", "left").drop("block")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = pa.Codec("zstd")
         for batch in batches:
             for i in range(batch.num_rows):
                 keys, sizes = batch.column(0)[i].values, batch.column(1)[i].values.to_pylist()
@@ -226,9 +214,7 @@ def encode_documents(df: DataFrame, vocabulary_path: str, key: str = "doc_id", t
                 if ids:
                     for at, word_ids in zip(encoded.field("at").to_pylist(), encoded.field("ids").to_pylist()):
                         ids[at] = word_ids
-                n = sum(sizes)
-                planes = squeeze.decompress(batch.column(2)[i].as_py(), 4 * n, asbytes=True) if n else b""
-                codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+                codes = unsqueeze(batch.column(2)[i].as_py(), sum(sizes))
                 at = 0
                 for first in range(0, len(keys), 500):
                     out = []

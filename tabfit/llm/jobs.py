@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import bpe, near_dup, packing, quality, sharding, token_counts, top_k
+from tabfit.llm import (bpe, near_dup, ngram_lm, packing, quality, sharding, token_counts, top_k,
+                        toxicity)
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,3 +75,19 @@ def piece_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = No
     """Words and word pieces of every document, to size a training run."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(_documents(spark, base_dir), token_counts.marked_vocabulary(path))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document by a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = ngram_lm.score_documents(_documents(spark, base_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _documents(spark, base_dir)
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), ~held_out)
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model, out="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
