@@ -11,17 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfit.llm import quality
 from tabfit.llm.near_dup import drop_near_duplicates
 from tabfit.llm.packing import cut_documents, pack_pieces
-from tabfit.llm.quality import measure_quality
 from tabfit.llm.toxicity import learn_toxicity, score_toxicity
 from tabfit.session import run_dir, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    judged = measure_quality(docs, out="_quality")
-    return judged.where("_quality.kept").select(docs.columns)
+    return quality.keep_good_quality(docs)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

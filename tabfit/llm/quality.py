@@ -111,6 +111,17 @@ def measure_quality(df: DataFrame, text: str = "text", out: str = "quality",
     return s.select(*keep, F.col("measured").alias(out))
 
 
+def keep_good_quality(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``df`` whose text breaks no rule.
+
+    The verdict passes through a generator: a plain filter would be pushed
+    below the projections and repeat their expressions many times over.
+    """
+    rows = measure_quality(df.select(nested(df), F.col(quoted(text)).alias("text")), rules=rules)
+    kept = F.explode_outer(F.when(F.col("quality.kept"), F.array("row"))).alias("row")
+    return rows.select(kept).where(F.col("row").isNotNull()).select("row.*")
+
+
 def _breaks(rule: Rule) -> Column:
     value, broken = F.col(rule.measure), F.lit(False)
     if rule.low is not None:
