@@ -1,7 +1,7 @@
 """Conversations as training windows with a loss mask.
 
 Every turn becomes ``### role: text</turn>`` and a line feed. A backslash goes
-before each backslash, ``#`` and ``<`` of a text (and ``:`` of a role), so
+before each backslash, ``#`` and ``/`` of a text (and ``:`` of a role), so
 control strings inside texts never read as markers and ``read_turns`` gets
 the exact texts back.
 
@@ -78,8 +78,8 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history_turns: int = 2,
         "tail", F.sum("tokens").over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     repeats = ((F.col("from_end") <= history_turns) & (F.col("tail") <= budget / 4)
                & ~((F.col("at") == 1) & (F.col("role") == "system")))
-    head = F.concat(F.lit("### "), _escape(F.col("role"), r"\\#<:"), F.lit(": "))
-    body = _escape(F.col("text"), r"\\#<")
+    head = F.concat(F.lit("### "), _escape(F.col("role"), r"\\#/:"), F.lit(": "))
+    body = _escape(F.col("text"), r"\\#/")
     t = t.select("conv_id", "at", "tokens", head.alias("head"), body.alias("body"),
                  (F.col("role") == "assistant").alias("target"),
                  F.when(repeats, F.array("window", F.col("window") + 1)).otherwise(F.array("window")).alias("windows"))

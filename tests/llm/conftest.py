@@ -1,0 +1,13 @@
+import os
+import tempfile
+
+import pytest
+
+ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+# Executors import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
+
+
+@pytest.fixture
+def folder():
+    return tempfile.mkdtemp(prefix="tabfit-llm-")
