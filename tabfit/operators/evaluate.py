@@ -40,18 +40,14 @@ def metric_rows(spark: SparkSession, metrics: dict[str, float],
 
 def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "prediction",
                      classes: Sequence[int] = (0, 1)) -> DataFrame:
-    """(label, prediction, n) for every pair of ``classes``, zero cells
-    included, in ascending class order. The counting is one grouped
-    aggregate; the class grid is a literal of |classes|^2 rows."""
-    spark = df.sparkSession
-    # At most |classes|^2 rows survive the filter, so broadcasting them is safe.
-    counts = (df.select(F.col(label).cast("int").alias("label"),
-                        F.col(prediction).cast("int").alias("prediction"))
-                .where(F.col("label").isin(list(classes)) & F.col("prediction").isin(list(classes)))
-                .groupBy("label", "prediction")
-                .agg(F.count(F.lit(1)).alias("n")))
-    grid = spark.createDataFrame([(a, b) for a in classes for b in classes],
-                                 "label int, prediction int")
-    return (grid.join(F.broadcast(counts), ["label", "prediction"], "left")
-                .select("label", "prediction", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
-                .orderBy("label", "prediction"))
+    """(label, prediction, n) for every pair of classes, zero cells included,
+    in ascending class order. The classes are ``classes`` and all others that
+    occur. One grouped aggregate counts; only its |classes|^2 cells reach the
+    driver. Rows without a label or a prediction are left out."""
+    found = (df.select(F.col(label).cast("int").alias("label"), F.col(prediction).cast("int").alias("prediction"))
+               .dropna().groupBy("label", "prediction").count().collect())
+    counts = {(r["label"], r["prediction"]): r["count"] for r in found}
+    every = sorted({*classes, *(c for pair in counts for c in pair)})
+    return df.sparkSession.createDataFrame(
+        [(a, b, counts.get((a, b), 0)) for a in every for b in every],
+        "label int, prediction int, n bigint").coalesce(1)

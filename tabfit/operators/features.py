@@ -88,11 +88,12 @@ def one_hot_columns(df: DataFrame, categories: dict[str, list[str]],
     for col_name, cats in categories.items():
         c = F.col(col_name).cast("string")
         if handle_invalid == "error":
-            df = df.withColumn(col_name, F.when(
+            # A filter, so that the check runs whichever columns are used later.
+            df = df.where(F.when(
                 c.isNull() | ~c.isin(cats),
                 F.raise_error(F.concat(F.lit(f"unseen category in {col_name}: "),
-                                       F.coalesce(c, F.lit("null"))))
-            ).otherwise(F.col(col_name)))
+                                       F.coalesce(c, F.lit("null")))).cast("boolean")
+            ).otherwise(F.lit(True)))
         names[col_name] = []
         for i, cat in enumerate(cats[:-1]):
             out = f"{col_name}__{i}"

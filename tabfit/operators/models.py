@@ -178,9 +178,12 @@ def fit_kmeans(df: DataFrame, arr: str, k: int, seed: int = 1, max_iter: int = 3
                 sizes, means, cost = _lloyd_step(data, arr, centers)
                 if (sizes == 0).any():
                     break
-                scale = np.maximum(np.abs(centers).max(), 1.0)
-                if np.abs(means - centers).max() <= 1e-12 * scale or steps >= max_refine:
+                # Sums in another order differ by about eps * sqrt(rows).
+                scale = np.maximum(np.abs(centers).max(), 1.0) * (1e-12 + 1e-15 * sizes.sum() ** 0.5)
+                if np.abs(means - centers).max() <= scale:
                     break
+                if steps >= max_refine:
+                    raise RuntimeError(f"k-means centres still move after {max_refine} more steps")
                 centers = means
                 steps += 1
             if (sizes == 0).any():
@@ -216,25 +219,40 @@ def assign_clusters(df: DataFrame, arr: str, centers: np.ndarray) -> DataFrame:
 
 # ------------------------------------------------- one logistic model per group
 
+# Newton state of a group: weights ``w`` to try, the best weights so far
+# (``base``) with their log-likelihood, the size of the last step, and whether
+# the likelihood is curved in every direction, as it is at a finite optimum.
+_STATE = "grp bigint, w array<double>, base array<double>, fit double, step double, curved boolean"
+
+
 def _newton_step(pdf_iter, d: int):
-    """Solve H delta = g for each group's aggregated gradient and Hessian."""
+    """The next weights of each group: a Newton step from ``w`` if it fits at
+    least as well as ``base``, else half the way back to ``base``."""
     for pdf in pdf_iter:
         out = []
         for row in pdf.itertuples(index=False):
-            g = np.asarray(row.g, dtype=float)
+            w, base = np.asarray(row.w, dtype=float), np.asarray(row.base, dtype=float)
+            if row.now < row.fit - 1e-9 * max(1.0, abs(row.fit)):
+                out.append((row.grp, ((w + base) / 2).tolist(), base.tolist(), row.fit,
+                            float(np.abs(w - base).max()) / 2, False))
+                continue
             h = np.asarray(row.h, dtype=float).reshape(d, d)
-            w = np.asarray(row.w, dtype=float)
-            try:
-                delta = np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                delta = np.linalg.lstsq(h, g, rcond=None)[0]
-            out.append((row.grp, (w + delta).tolist(), float(np.abs(delta).max()), row.miss))
-        yield pd.DataFrame(out, columns=["grp", "w", "step", "miss"])
+            delta = np.linalg.lstsq(h, np.asarray(row.g, dtype=float), rcond=None)[0]
+            curved = bool(np.linalg.eigvalsh(h)[0] > 1e-6)
+            # Unless the classes can be separated, some row is on the wrong
+            # side and costs log 2 alone. Such a group, or a flat likelihood,
+            # has no finite optimum: it is finished.
+            ended = row.now > -np.log(2) or not curved
+            out.append((row.grp, (w + delta).tolist(), w.tolist(), row.now,
+                        0.0 if ended else float(np.abs(delta).max()), not ended))
+        yield pd.DataFrame(out, columns=["grp", "w", "base", "fit", "step", "curved"])
+
+
+SALTS = 32
 
 
 def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
                           label: str = "label", max_iter: int = 50, tol: float = 1e-6,
-                          max_weight: float = 40.0,
                           broadcast_groups: int = 100_000) -> DataFrame:
     """Unpenalised logistic regression with intercept for every group at once.
 
@@ -242,8 +260,10 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     is one pass: join the current weights (one small row per group), sum
     gradient and Hessian per group with partial aggregation (a group with a
     third of all rows costs no more than spreading them), and solve each
-    group's (d+1) x (d+1) system on the executors. Groups whose weights run
-    away (perfect separation, no finite optimum) get null coefficients.
+    group's (d+1) x (d+1) system on the executors. A step that lowers the
+    likelihood is halved, and finished groups leave the passes. Groups whose
+    classes can be separated have no finite optimum: the likelihood flattens
+    out or the steps never end, and they get null coefficients.
 
     Returns (grp, term_index, coefficient, converged) with term 0 the
     intercept and term j the j-th feature, in original units. Each step's
@@ -267,7 +287,9 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     start = F.log(rate / (F.lit(1.0) - rate))
     weights = write_table(
         data.groupBy("grp").agg(start.alias("b0"))
-            .select("grp", F.concat(F.array("b0"), F.array_repeat(F.lit(0.0), d - 1)).alias("w")),
+            .select("grp", F.concat(F.array("b0"), F.array_repeat(F.lit(0.0), d - 1)).alias("w"))
+            .select("grp", "w", F.col("w").alias("base"), F.lit(float("-inf")).alias("fit"),
+                    F.lit(float("inf")).alias("step"), F.lit(False).alias("curved")),
         f"{steps_dir}/step=0")
     # One small row per group. Below the bound the weights are broadcast, so
     # no step shuffles the data; above it they are joined by key.
@@ -277,24 +299,32 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     out_parts = max(1, n_groups // 50_000 + 1)
     try:
         for step in range(1, max_iter + 1):
-            joined = data.join(F.broadcast(weights) if small else weights, "grp")
+            moving = weights.where(F.col("step") >= tol)
+            # Above the bound, salted keys keep a hot group out of one task.
+            joined = (data.join(F.broadcast(moving), "grp") if small else
+                      data.withColumn("salt", F.pmod(F.xxhash64("z", "y"), F.lit(SALTS)))
+                          .join(moving.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint")))),
+                                ["grp", "salt"]))
             margin = F.aggregate(F.zip_with(F.col("z"), F.col("w"), lambda a, b: a * b),
                                  F.lit(0.0), lambda s, v: s + v)
-            scored = joined.select("grp", "y", "z", "w", sigmoid(margin).alias("p"))
+            scored = joined.select("grp", "y", "z", "w", "base", "fit", margin.alias("margin"),
+                                   sigmoid(margin).alias("p"))
             r = F.col("y") - F.col("p")
             v = F.col("p") * (F.lit(1.0) - F.col("p"))
             grads = [F.sum(r * F.col("z")[j]).alias(f"g{j}") for j in range(d)]
             hess = [F.sum(v * F.col("z")[j] * F.col("z")[k]).alias(f"h{j}_{k}")
                     for j in range(d) for k in range(d) if k >= j]
-            wrong = F.sum(F.when((F.col("p") > 0.5) != (F.col("y") > 0.5), 1).otherwise(0))
-            agg = scored.groupBy("grp").agg(F.first("w").alias("w"), wrong.alias("miss"),
-                                            *grads, *hess)
+            # log-likelihood: y m - log(1 + exp(m)), written so that exp can't overflow
+            m = F.col("margin")
+            now = F.sum(F.col("y") * m - F.greatest(m, F.lit(0.0)) - F.log1p(F.exp(-F.abs(m))))
+            agg = scored.groupBy("grp").agg(F.first("w").alias("w"), F.first("base").alias("base"),
+                                            F.first("fit").alias("fit"), now.alias("now"), *grads, *hess)
             h_full = [F.col(f"h{min(j, k)}_{max(j, k)}") for j in range(d) for k in range(d)]
-            packed = agg.select("grp", "w", "miss",
+            packed = agg.select("grp", "w", "base", "fit", "now",
                                 F.array(*[F.col(f"g{j}") for j in range(d)]).alias("g"),
                                 F.array(*h_full).alias("h"))
             stepped = packed.mapInPandas(lambda it: _newton_step(it, d),
-                                         "grp bigint, w array<double>, step double, miss bigint")
+                                         _STATE).union(weights.where(F.col("step") < tol))
             # Each step's weights are written and read back: one job, and
             # the next step starts from stored rows, not a growing lineage.
             weights = write_table(stepped.coalesce(out_parts), f"{steps_dir}/step={step}")
@@ -305,10 +335,7 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
         orig = [F.col("w")[0] - sum((F.col("w")[j + 1] * F.lit(m / s)
                                      for j, (m, s) in enumerate(zip(means, stds))), F.lit(0.0))]
         orig += [F.col("w")[j + 1] / F.lit(s) for j, s in enumerate(stds)]
-        # No finite optimum: the weights separate the classes perfectly, run
-        # away, or are still moving when the iterations end.
-        runaway = F.exists(F.col("w"), lambda x: (F.abs(x) > F.lit(max_weight)) | F.isnan(x))
-        ok = ~runaway & (F.col("miss") > 0) & (F.col("step") < F.lit(tol))
+        ok = F.col("curved") & (F.col("step") < F.lit(tol))
         out = weights.select(
             "grp",
             F.posexplode(F.array(*orig)).alias("term_index", "coefficient"),

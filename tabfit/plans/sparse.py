@@ -119,7 +119,7 @@ def _tuned(spark: SparkSession, base_dir: str):
     """The search result of ``base_dir`` (stored once, then reused, so the
     refit and the reported winner always agree) and the refitted winner."""
     data = _prepared(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    path = store_path(spark, "sparse_search", base_dir)
+    path = store_path(spark, "sparse_search", f"{base_dir}/sparse_examples.parquet")
     stored = read_parquet_if_present(spark, path)
     outer = keyed_bucket("example_id", "12345")
     train, test = data.where(outer < 9000), data.where(outer >= 9000)

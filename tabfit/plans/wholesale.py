@@ -60,7 +60,7 @@ def _load_centers(df: DataFrame) -> KMeansResult:
 
 def raw_segments(spark: SparkSession, base_dir: str, refit: bool = False) -> KMeansResult:
     """k = 3 raw-spend segments of ``base_dir``; fitted once and stored."""
-    path = store_path(spark, "wholesale_segments", base_dir)
+    path = store_path(spark, "wholesale_segments", f"{base_dir}/wholesale_spend.parquet")
     stored = None if refit else read_parquet_if_present(spark, path)
     if stored is not None:
         return _load_centers(stored)

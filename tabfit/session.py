@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 _LOCAL_DIRS: dict[str, str] = {}
 
@@ -32,7 +33,7 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a random child folder; write beside it.
         return current.rstrip("/").rsplit("/", 1)[0]
-    if not sc.master.startswith("local"):
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder on shared storage"
         )
@@ -54,12 +55,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/tabfit/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def store_path(spark: SparkSession, kind: str, source: str) -> str:
+def store_path(spark: SparkSession, kind: str, table: str) -> str:
     """Location of an artifact (a saved model, a centre table, a search
-    result) learned from the tables under ``source``. Later jobs of the same
-    application on the same tables reuse it, so they agree with each other;
-    another application learns it afresh and never reads a stale artifact."""
-    key = f"{os.path.abspath(source)}|{spark.sparkContext.applicationId}"
+    result) learned from the Parquet table at ``table`` as it is now. Later
+    jobs of the same application reuse it while the table's files stay the
+    same, so they agree with each other; changed files mean a new artifact."""
+    file = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = spark.read.parquet(table).select(*file).distinct()
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    key = f"{table}|{tuple(state)}|{spark.sparkContext.applicationId}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/tabfit/store/{kind}/{digest}"
 
@@ -74,7 +78,9 @@ def read_parquet_if_present(spark: SparkSession, path: str,
         df = reader.parquet(path)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

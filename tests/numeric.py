@@ -33,7 +33,8 @@ def logistic_newton(x, y, iters=100):
         p = 1 / (1 + np.exp(-z @ w))
         g = z.T @ (y - p)
         h = (z * (p * (1 - p))[:, None]).T @ z
-        step = np.linalg.solve(h, g)
+        # Least squares: the system turns singular where there is no finite optimum.
+        step = np.linalg.lstsq(h, g, rcond=None)[0]
         w += step
         if np.abs(step).max() < 1e-12:
             break

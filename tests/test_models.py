@@ -215,3 +215,21 @@ def test_sparse_best_model_matches_coordinate_descent(spark):
     assert got["intercept"] == pytest.approx(b, rel=1e-4, abs=1e-7)
     ours = np.array([got[f"f{i}"] for i in range(width)])
     assert np.all(np.abs(ours - w) <= np.maximum(1e-4 * np.abs(w), 1e-7) + 1e-6)
+
+
+@pytest.mark.parametrize("bound", [100_000, 0])
+def test_group_fit_with_few_positives_is_finite(spark, bound):
+    """A rare positive class has a finite optimum; separable classes have none."""
+    from tabfit.operators.models import fit_logistic_by_group
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(600, 2))
+    y = np.zeros(600)
+    y[[3, 77, 400]] = 1
+    rows = [(1, float(a), float(b), float(t)) for (a, b), t in zip(x, y)]
+    rows += [(2, float(a), float(b), float(a > 0)) for a, b in x]
+    out = fit_logistic_by_group(spark.createDataFrame(rows, "g long, a double, b double, label double"),
+                                "g", ["a", "b"], broadcast_groups=bound).collect()
+    w = np.array([r.coefficient for r in sorted(out, key=lambda r: r.term_index) if r.grp == 1], dtype=float)
+    z = np.column_stack([np.ones(600), x])
+    assert np.abs(z.T @ (y - 1 / (1 + np.exp(-z @ w)))).max() < 1e-4
+    assert all(r.coefficient is None for r in out if r.grp == 2)

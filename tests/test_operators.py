@@ -282,3 +282,27 @@ def test_command_line_runner_writes_a_job_result(spark, tmp_path):
     main(["blob_clustering", SF, "--out", out])
     rows = spark.read.parquet(out).collect()
     assert sorted(r.cluster for r in rows) == [0, 1, 2]
+
+
+def test_confusion_counts_cover_every_class(spark):
+    from tabfit.operators.evaluate import confusion_counts
+    df = spark.createDataFrame([(0, 2), (2, 2), (2, 2), (1, 0), (None, 1)], "label int, prediction int")
+    got = {(r.label, r.prediction): r.n for r in confusion_counts(df).collect()}
+    assert len(got) == 9 and sum(got.values()) == 4 and got[2, 2] == 2
+
+
+def test_merge_after_a_failed_one_and_with_other_buckets(spark, tmp_path):
+    from tabfit.operators.upsert import merge_newest
+    target = str(tmp_path / "table")
+    rows = spark.range(50).selectExpr("id AS k", "1 AS v")
+    assert merge_newest(spark, target, rows.limit(0), "k", "v").count() == 0
+    merge_newest(spark, target, rows, "k", "v", buckets=8)
+    rows.write.parquet(f"{target}/data/v000000002-left")  # what a merge that died leaves behind
+    assert merge_newest(spark, target, rows, "k", "v", buckets=5).count() == 50
+
+
+def test_unseen_category_raises_without_indicators(spark):
+    from tabfit.operators.features import one_hot_columns
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "c string, x double")
+    with pytest.raises(Exception, match="unseen category"):
+        one_hot_columns(df, {"c": ["a"]})[0].select("x").collect()
