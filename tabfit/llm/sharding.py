@@ -27,9 +27,9 @@ ROWS_PER_RANGE = 20_000
 
 
 def _range_bits(rows: int) -> int:
-    """Bits that split ``rows`` evenly spread keys into ranges of about
-    ``ROWS_PER_RANGE``."""
-    return max(1, (rows // ROWS_PER_RANGE).bit_length())
+    """Bits that split ``rows`` evenly spread keys into ranges of at most about
+    ``ROWS_PER_RANGE``, and into 64 at least, so that small tables spread too."""
+    return max(6, (rows // ROWS_PER_RANGE).bit_length())
 
 
 def _with_rank(df: DataFrame, group: list[str], cell: str, order: list[Column]) -> DataFrame:
