@@ -185,8 +185,8 @@ SELECT cluster::INTEGER AS cluster, position::INTEGER AS position, center,
 # folder holding its text in one or more part files.
 
 def _export_name():
-    """Name of the export folder a row was read from."""
-    return F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]+$", 1)
+    """Name of the export folder a row was read from (``name`` or ``key=name``)."""
+    return F.regexp_extract(F.input_file_name(), r"([^/=]+)/[^/]+$", 1)
 
 
 def spend_files(spark: SparkSession, base: str) -> DataFrame:

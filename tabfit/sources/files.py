@@ -2,17 +2,19 @@
 rows carry one leading unnamed field, and LIBSVM.
 
 These read files straight into DataFrames with Spark's own readers, so
-files split into partitions and scan in parallel. Only the header line of
-a ragged CSV is read on the driver, to name the realigned columns.
+files split into partitions and scan in parallel. With a declared schema the
+driver learns each file's first line and row width, one small row per file.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 
 def column_name(header: str) -> str:
@@ -20,33 +22,70 @@ def column_name(header: str) -> str:
     return re.sub(r"\s+", "_", header.strip().lower())
 
 
+def _layouts(spark: SparkSession, path: str) -> dict[tuple[tuple[str, ...], bool, bool], list[str]]:
+    """The files under ``path`` by layout: header names, whether the file
+    starts with that header, and whether rows have one field more than it.
+
+    The first file of a folder holds the header of all its files; the others
+    may repeat it, bring their own order of the same names, or have none.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", r"\r$", "").alias("line"))
+    files = lines.where("block = 0").groupBy("file").agg(
+        F.min_by("line", "at").alias("first"), F.max(F.size(F.split("line", ","))).alias("width")).collect()
+    out, headers = defaultdict(list), {}
+    for file, first, width in sorted(files):
+        names = tuple(column_name(h.strip('"')) for h in first.split(","))
+        known = headers.setdefault(file.rsplit("/", 1)[0], names)
+        own = sorted(names) == sorted(known)
+        names = names if own else known
+        out[names, own, width == len(names) + 1].append(unquote(file))
+    return out
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              normalize_names: bool = True) -> DataFrame:
     """CSV files with a header line. With ``schema`` the columns are typed
-    as declared (no inference pass); otherwise types are inferred. CRLF
-    line endings are accepted. Header names become lower-case with
-    underscores when ``normalize_names`` is set."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if normalize_names and schema is None:
-        df = df.toDF(*[column_name(c) for c in df.columns])
-    return df
+    as declared (no inference pass) and fields bind by the header of their
+    own file or, in further part files without one, of their folder; a column
+    that a file lacks is null. Otherwise types are inferred and all files must
+    share one header. CRLF line endings are accepted. Header names become
+    lower-case with underscores when ``normalize_names`` is set."""
+    if schema is None:
+        df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+        return df.toDF(*[column_name(c) for c in df.columns]) if normalize_names else df
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    types = {column_name(f.name): f.dataType for f in wanted}
+    out = spark.createDataFrame([], wanted)
+    for position, ((names, own, _), files) in enumerate(_layouts(spark, path).items()):
+        df = _typed_files(spark, files, own, [(n, types.get(n, StringType())) for n in names])
+        df = df.select(*[(F.col(f"`{column_name(f.name)}`") if column_name(f.name) in names
+                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in wanted])
+        out = out.union(df) if position else df
+    return out
+
+
+def _typed_files(spark: SparkSession, files: list[str], header: bool, fields: list[tuple[str, DataType]]) -> DataFrame:
+    schema = StructType([StructField(n, t) for n, t in fields])
+    return spark.read.option("header", header).schema(schema).csv(files)
 
 
 def read_ragged_csv(spark: SparkSession, path: str, index_col: str = "row_no",
-                    value_type=DoubleType()) -> DataFrame:
-    """CSV files whose data rows have one leading field the header does not
-    name (a row number). The header line names the remaining fields; the
-    schema is built as (index_col, *header names) so each field lands in
-    its own column instead of shifting by one."""
-    first = spark.read.text(path).first()
-    if first is None:
-        return spark.createDataFrame([], StructType([StructField(index_col, LongType())]))
-    names = [column_name(h) for h in first[0].rstrip("\r").split(",")]
-    schema = StructType([StructField(index_col, LongType())]
-                        + [StructField(n, value_type) for n in names])
-    return spark.read.option("header", True).schema(schema).csv(path)
+                    value_type: DataType = DoubleType()) -> DataFrame:
+    """CSV files whose data rows may have one leading field the header does
+    not name (a row number). Where a file's rows are one field wider than its
+    header, the first field becomes ``index_col`` and each other one lands in
+    its own column instead of shifting by one; elsewhere ``index_col`` is null."""
+    index = StructField(index_col, LongType())
+    out = None
+    for (names, own, wider), files in _layouts(spark, path).items():
+        fields = [(n, value_type) for n in names]
+        df = _typed_files(spark, files, own, [(index_col, LongType()), *fields] if wider else fields)
+        if not wider:
+            df = df.select(F.lit(None).cast("bigint").alias(index_col), "*")
+        out = out.unionByName(df, allowMissingColumns=True) if out is not None else df
+    return out if out is not None else spark.createDataFrame([], StructType([index]))
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
@@ -57,8 +96,3 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     if num_features is not None:
         reader = reader.option("numFeatures", num_features)
     return reader.load(path)
-
-
-def with_source_file(df: DataFrame, name: str = "file_name") -> DataFrame:
-    """Add the path of the file each row was read from."""
-    return df.withColumn(name, F.input_file_name())
