@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.llm.blocks import BLOCK_BYTES, new_block_id, squeeze, store_blocks, unsqueeze
+from tabfit.llm.blocks import new_block_id, squeeze, store_blocks, unsqueeze
 from tabfit.llm.columns import quoted
 from tabfit.session import run_dir, write_table
 
@@ -40,6 +40,8 @@ ORDER = 2
 STRENGTH = 30.0
 # Distinct n-grams that one counting task holds, about.
 SLICE_GRAMS = 4_000_000
+# Bytes of text in a block. Its part of the automaton takes about 60 times as much.
+TEXT_BYTES = 4 << 20
 START, END = b" start", b" end"  # no word holds a space
 ODD1, ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)  # odd multipliers that mix bits
 
@@ -79,7 +81,7 @@ def _blocks(kind: pa.DataType):
                 codes.extend(map(numbers.__getitem__, words))
                 codes.append(1)
                 held += len(text)
-                if held >= BLOCK_BYTES:
+                if held >= TEXT_BYTES:
                     yield block()
                     keys, sizes, trains, codes, numbers, held = fresh()
         if keys:
@@ -246,22 +248,25 @@ def score_documents(df: DataFrame, train: Column, key: str = "doc_id", text: str
     joined = blocks.select(*stored, "keys").join(back, "block")
     names = joined.columns
 
+    def score_block(batch: pa.RecordBatch, i: int) -> pa.RecordBatch:
+        sizes, _, grams = _read_block(batch, i, names, order)
+        found = batch.column(names.index("totals"))[i].values.field("totals")
+        counts = np.frombuffer(b"".join(found.to_pylist()), "<u8").astype(np.int64)
+        automaton = BackoffAutomaton(grams, counts, n_tokens, n_words, strength)
+        base, known = automaton.base[grams.codes], automaton.known[grams.codes]
+        base[grams.first], known[grams.first] = 0, False
+        starts = np.cumsum(sizes) - sizes
+        scores = [automaton.score(grams.codes[a + 1:a + n].tolist()) for a, n in zip(starts.tolist(), sizes.tolist())]
+        return pa.RecordBatch.from_arrays(
+            [batch.column(names.index("keys"))[i].values, pa.array(sizes - 1, pa.int64()),
+             pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.full(len(sizes), n_tokens, np.int64)),
+             pa.array(np.add.reduceat(base, starts)), pa.array(scores, pa.float64())],
+            ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                sizes, _, grams = _read_block(batch, i, names, order)
-                found = batch.column(names.index("totals"))[i].values.field("totals")
-                counts = np.frombuffer(b"".join(found.to_pylist()), "<u8").astype(np.int64)
-                automaton = BackoffAutomaton(grams, counts, n_tokens, n_words, strength)
-                base, known = automaton.base[grams.codes], automaton.known[grams.codes]
-                base[grams.first], known[grams.first] = 0, False
-                starts = np.cumsum(sizes) - sizes
-                scores = [automaton.score(grams.codes[a + 1:a + n].tolist()) for a, n in zip(starts.tolist(), sizes.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(names.index("keys"))[i].values, pa.array(sizes - 1, pa.int64()),
-                     pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.full(len(sizes), n_tokens, np.int64)),
-                     pa.array(np.add.reduceat(base, starts)), pa.array(scores, pa.float64())],
-                    ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                yield score_block(batch, i)  # frees one automaton before the next is built
 
     return joined.mapInArrow(score, f"key {key_type}, n_tokens long, n_known long, train_tokens long, "
                                     "base_score double, score double").withColumnRenamed("key", key)
