@@ -11,6 +11,8 @@ words stand out most in toxic texts, then twice scores all windows of the
 sample and goes on with the worst one of each text.
 
 Training reads at most ``SAMPLE`` texts of each class; scoring reads everything.
+Where that makes one class rarer in the sample than among the labels, scores are
+shifted back by the log odds, so 0.5 means the same however many labels there are.
 
 Defined results: a null or empty text has one window of nothing; repeated rows
 are scored alike; without labelled texts of both classes every text gets the
@@ -102,9 +104,13 @@ def gru_gradient(change: np.ndarray, recurrent: np.ndarray, mask: np.ndarray, ke
 
 
 class ToxicityModel:
-    """The network, its word list and its table of n-grams."""
+    """The network, its word list and its table of n-grams.
 
-    def __init__(self, texts: list[bytes], labels: list[int], seed: int = 3):
+    ``log_odds`` is how much higher the log odds of a toxic text are where the
+    sample comes from than in the sample."""
+
+    def __init__(self, texts: list[bytes], labels: list[int], seed: int = 3, log_odds: float = 0.0):
+        self.log_odds = log_odds
         self.share = sum(labels) / len(labels) if labels else 0.0
         self.trained = 0 < self.share < 1
         if self.trained:
@@ -250,7 +256,7 @@ class ToxicityModel:
             logits = self._logits(gates, np.append(np.concatenate(coded), 0).astype(np.int64)[places], mask)
             worst = np.full(len(texts), -np.inf)
             np.maximum.at(worst, of, logits)
-            return _sigmoid(worst)
+            return _sigmoid(worst + self.log_odds)
 
         return score
 
@@ -277,10 +283,13 @@ def learn_toxicity(df: DataFrame, labels: DataFrame, usable: Column, key: str =
     rows = labels.where(usable).select(F.col(quoted(key)).alias("label_key"), F.col(quoted(label)).cast("int").alias("label"))
     pick = lambda value: rows.where(F.col("label") == value).orderBy(F.xxhash64("label_key"), "label_key").limit(sample)
     few = F.broadcast(pick(1).union(pick(0)))  # at most two samples
+    clean, toxic = rows.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     texts = df.join(few, F.col(quoted(key)) == F.col("label_key")).select(
         F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).cast("binary").alias("text"), "label", "label_key")
     found = sorted(texts.limit(4 * sample).collect(), key=lambda r: (r.label_key, r.label, bytes(r.text)))
-    return ToxicityModel([bytes(r.text) for r in found], [r.label for r in found])
+    # A class is thinned by its number of labels over the sample's size.
+    log_odds = float(np.log(max(toxic, sample) / max(clean, sample)))
+    return ToxicityModel([bytes(r.text) for r in found], [r.label for r in found], log_odds=log_odds)
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:

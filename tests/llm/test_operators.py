@@ -231,3 +231,20 @@ def test_toxicity_gradient_and_held_out_accuracy(spark):
     right = sum((x.toxicity >= 0.5) == labels[400 + x.doc_id] for x in out if x.doc_id < 200)
     assert right >= 185 and all(0 <= x.toxicity <= 1 for x in out)
     assert toxicity.ToxicityModel([], []).scorer()([b"x"])[0] == 0
+
+
+def test_toxicity_scores_follow_the_odds_of_all_labels(spark):
+    r = random.Random(6)
+    words = ["".join(r.choices("aeionrst", k=5)) for _ in range(100)]
+    toxic = [i % 11 == 0 for i in range(1100)]
+    # Made-up texts: each toxic one has the word, and so does every fifth clean one.
+    df = documents(spark, [" ".join(r.choices(words, k=20) + ["xqzabc"] * (y or i % 5 == 0)) for i, y in enumerate(toxic)])
+    labels = spark.createDataFrame([(i, int(y)) for i, y in enumerate(toxic)], "doc_id long, toxic int")
+    few = labels.where("toxic = 1").union(labels.where("toxic = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(100))
+    # Both learn from the same 200 texts, but one in two or one in eleven labelled texts is toxic.
+    even, rare = ({x.doc_id: x.toxicity for x in toxicity.score_toxicity(
+        df, toxicity.learn_toxicity(df, t, F.lit(True), sample=100)).collect()} for t in (few, labels))
+    odds = lambda p: p / (1 - p)
+    assert all(odds(even[i]) == pytest.approx(10 * odds(rare[i]), rel=1e-3) for i in even)
+    flagged = [sum(p >= 0.5 for i, p in x.items() if not toxic[i]) for x in (even, rare)]
+    assert flagged[1] < flagged[0]
