@@ -24,8 +24,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the model learned from the labels table doesn't call toxic."""
+    """Documents that the model learned from the labels table doesn't call toxic:
+    all of them if the labels lack a class, as nothing can be learned then."""
     model = learn_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), F.lit(True))
+    if not model.trained:
+        return docs
     return score_toxicity(docs, model, out="_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
 

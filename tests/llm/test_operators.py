@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabfit.llm import bpe, chat, near_dup, ngram_lm, packing, quality, sharding, token_counts, top_k, toxicity
 from tabfit.llm.components import connected_components
 
@@ -248,3 +249,9 @@ def test_toxicity_scores_follow_the_odds_of_all_labels(spark):
     assert all(odds(even[i]) == pytest.approx(10 * odds(rare[i]), rel=1e-3) for i in even)
     flagged = [sum(p >= 0.5 for i, p in x.items() if not toxic[i]) for x in (even, rare)]
     assert flagged[1] < flagged[0]
+
+
+def test_labels_of_one_class_drop_no_document(spark, folder):
+    df = documents(spark, ["a b", "c d", None])
+    spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.keep_civil(spark, df, folder).count() == 3
