@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.llm.columns import quoted
+from tabfit.llm.columns import nested, quoted
 from tabfit.llm.components import connected_components
 from tabfit.session import run_dir, write_table
 
@@ -140,17 +140,15 @@ def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def drop_near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``df`` with one row of each group: the one with the smallest key. Of
-    repeated keys one row stays. Rows with a null key can't be told apart by
-    it and all stay."""
+    """``df`` with one row of each group: the one with the smallest key, nulls
+    last. Rows are told apart by a number of their own, so keys may repeat or
+    be null."""
     spark = df.sparkSession
-    groups = write_table(near_duplicate_groups(df, key, text, shingle), run_dir(spark, "near-duplicates"))
     k = F.col(quoted(key))
-    by_key = groups.where(k.isNotNull()).groupBy(k.alias("drop_key")).agg(
-        F.bool_or(k == F.col("component_id")).alias("first"), F.count("*").alias("copies"))
-    by_key = write_table(by_key.where("not first or copies > 1"), run_dir(spark, "duplicate-keys"))
-    kept = df.join(by_key, k == F.col("drop_key"), "left_anti")
-    again = by_key.where("first")
-    if again.isEmpty():
-        return kept
-    return kept.union(df.join(again, k == F.col("drop_key"), "left_semi").dropDuplicates([key]))
+    place = F.struct(k.isNull().alias("absent"), k.alias("key"), F.monotonically_increasing_id().alias("number"))
+    # Stored, as the numbers could change if the rows were read anew.
+    rows = write_table(df.select(nested(df), place.alias("place")), run_dir(spark, "numbered-rows"))
+    groups = near_duplicate_groups(rows.select("place", F.col("row")[text].alias("text")), "place", shingle=shingle)
+    extra = groups.where("place != component_id").select(F.col("place.number").alias("extra"))
+    extra = write_table(extra, run_dir(spark, "near-duplicates"))
+    return rows.join(extra, F.col("place.number") == F.col("extra"), "left_anti").select("row.*")

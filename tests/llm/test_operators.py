@@ -255,3 +255,11 @@ def test_labels_of_one_class_drop_no_document(spark, folder):
     df = documents(spark, ["a b", "c d", None])
     spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.keep_civil(spark, df, folder).count() == 3
+
+
+def test_repeated_and_null_keys_lose_no_group(spark):
+    r = random.Random(8)
+    a, b, c = (" ".join("".join(r.choices("aeionrst", k=6)) for _ in range(80)) for _ in range(3))
+    rows = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, a), (3, a)]
+    kept = near_dup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
