@@ -2,8 +2,8 @@
 
 ``encode_documents`` keeps one table of distinct words for the corpus: texts
 are split into words in Spark tasks, each distinct word is encoded once, and
-the ids are joined back to the texts by position. ``decode_documents`` joins
-ids to their pieces.
+the ids are joined back to the texts by position. ``decode_documents`` looks
+ids up in the vocabulary's list of pieces.
 
 Texts travel as blocks: the numbers of their words in the block's own word
 list. Only word lists and encoded words are shuffled, so the work follows the
