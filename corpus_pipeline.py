@@ -20,7 +20,7 @@ from tabfit.session import run_dir, write_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return quality.keep_good_quality(docs)
+    return quality.keep_good_quality(docs, lang="lang")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

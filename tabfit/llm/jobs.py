@@ -39,7 +39,7 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measure every document and judge it by the quality rules."""
-    q = quality.measure_quality(_documents(spark, base_dir).select("doc_id", "text")).select("doc_id", "quality.*")
+    q = quality.measure_quality(_documents(spark, base_dir).select("doc_id", "text", "lang"), lang="lang").select("doc_id", "quality.*")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return q.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"), "broken")

@@ -20,6 +20,7 @@ from tabfit.llm.columns import WORD_BREAKS, nested, quoted, split_words
 SYMBOLS = "#*$%&|<>"
 
 # Frequent function words of English, French, German and Spanish.
+STOP_WORD_LANGS = ("en", "fr", "de", "es")
 STOP_WORDS = """
 the be to of and that have with a in is it for on was as are this from by at or an he
 le la les de des du un une et que qui en est pour dans il elle on au
@@ -68,10 +69,11 @@ def _repeat_words(windows: Column) -> Column:
 
 
 def measure_quality(df: DataFrame, text: str = "text", out: str = "quality",
-                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
+                    rules: tuple[Rule, ...] = RULES, lang: str | None = None) -> DataFrame:
     """``df`` with a struct column ``out``: the measures of each text, the
     names of the measures whose rule it breaks (``broken``) and whether it is
-    ``kept``, that is, breaks none."""
+    ``kept``, that is, breaks none. Texts whose column ``lang`` names a language
+    without stop words here can't break the stop-word rule."""
     s = df.select(nested(df), F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).alias("text"))
     s = s.select("row", "text", split_words(F.col("text")).alias("words"),
                  F.filter(F.split("text", "\n"),
@@ -104,35 +106,42 @@ def measure_quality(df: DataFrame, text: str = "text", out: str = "quality",
         "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
     s = s.select("row", *counts, *[v.alias(k) for k, v in ratios.items()])
-    broken = F.array_compact(F.array(*[F.when(_breaks(r), F.lit(r.measure)) for r in rules]))
+    listed = F.lit(True)
+    if lang is not None:
+        code = F.split_part(F.lower(F.col("row")[lang]), F.lit("-"), F.lit(1))
+        listed = F.coalesce(code.isin("", *STOP_WORD_LANGS), F.lit(True))
+    broken = F.array_compact(F.array(*[F.when(_breaks(r, listed), F.lit(r.measure)) for r in rules]))
     s = s.select("row", F.struct(*counts, *ratios, broken.alias("broken"),
-                                 (~_any(rules)).alias("kept")).alias("measured"))
+                                 (~_any(rules, listed)).alias("kept")).alias("measured"))
     keep = [F.col("row")[c].alias(c) for c in df.columns if c != out]
     return s.select(*keep, F.col("measured").alias(out))
 
 
-def keep_good_quality(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good_quality(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
+                      lang: str | None = None) -> DataFrame:
     """The rows of ``df`` whose text breaks no rule.
 
     The verdict passes through a generator: a plain filter would be pushed
     below the projections and repeat their expressions many times over.
     """
-    rows = measure_quality(df.select(nested(df), F.col(quoted(text)).alias("text")), rules=rules)
+    language = [] if lang is None else [F.col(quoted(lang)).alias("lang")]
+    rows = measure_quality(df.select(nested(df), F.col(quoted(text)).alias("text"), *language), rules=rules,
+                           lang="lang" if language else None)
     kept = F.explode_outer(F.when(F.col("quality.kept"), F.array("row"))).alias("row")
     return rows.select(kept).where(F.col("row").isNotNull()).select("row.*")
 
 
-def _breaks(rule: Rule) -> Column:
+def _breaks(rule: Rule, listed: Column) -> Column:
     value, broken = F.col(rule.measure), F.lit(False)
     if rule.low is not None:
         broken = broken | (value < rule.low)
     if rule.high is not None:
         broken = broken | (value > rule.high)
-    return broken
+    return broken & listed if rule.measure == "stop_word_ratio" else broken
 
 
-def _any(rules: tuple[Rule, ...]) -> Column:
+def _any(rules: tuple[Rule, ...], listed: Column) -> Column:
     out = F.lit(False)
     for rule in rules:
-        out = out | _breaks(rule)
+        out = out | _breaks(rule, listed)
     return out

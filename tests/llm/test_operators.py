@@ -263,3 +263,13 @@ def test_repeated_and_null_keys_lose_no_group(spark):
     rows = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, a), (3, a)]
     kept = near_dup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
+
+
+def test_stop_words_judge_only_their_languages(spark):
+    r = random.Random(9)
+    text = " ".join("".join(r.choices("абвгдежз", k=6)) for _ in range(80))  # made-up words
+    rows = [(i, text, x) for i, x in enumerate(["ru", "en", None, "de-AT", ""])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [x.doc_id for x in quality.keep_good_quality(df, lang="lang").collect()] == [0]
+    broken = {x.doc_id: x.broken for x in quality.measure_quality(df, lang="lang").select("doc_id", "quality.*").collect()}
+    assert broken == {0: [], **{i: ["stop_word_ratio"] for i in range(1, 5)}}
