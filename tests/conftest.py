@@ -1,18 +1,20 @@
 import glob
 import math
 import os
+import sys
 import tempfile
 import datetime as dt
 import time
 
-import sys
-
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 # Importable however pytest is started (python -m pytest or pytest).
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
 
 # Python renders collected timestamps in the process's zone; pin it so
 # they compare with DuckDB's UTC values. The Spark session zone differs.

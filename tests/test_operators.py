@@ -209,8 +209,10 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert [r.v for r in read_current(spark, b).where("customer_id = 1").collect()] == ["new"]
     # A merge rewrites only the buckets its keys fall in.
     one = spark.createDataFrame([(3, "z", t(2025, 4, 1))], "customer_id bigint, v string, updated_at timestamp")
+    before = set(os.listdir(os.path.join(b, "data")))
     merge_newest(spark, b, one, "customer_id", "updated_at")
-    written = [d for d in os.listdir(os.path.join(b, "data", "v=000000003")) if d.startswith("bucket=")]
+    (attempt,) = set(os.listdir(os.path.join(b, "data"))) - before
+    written = [d for d in os.listdir(os.path.join(b, "data", attempt)) if d.startswith("bucket=")]
     assert len(written) == 1
     assert sorted(map(tuple, read_current(spark, b).collect())) == sorted(
         [r if r[0] != 3 else (3, "z", t(2025, 4, 1)) for r in first])
