@@ -251,10 +251,10 @@ def test_toxicity_scores_follow_the_odds_of_all_labels(spark):
     assert flagged[1] < flagged[0]
 
 
-def test_labels_of_one_class_drop_no_document(spark, folder):
+def test_labels_of_one_class_drop_no_document(spark, tmp_path):
     df = documents(spark, ["a b", "c d", None])
-    spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    assert corpus_pipeline.keep_civil(spark, df, folder).count() == 3
+    spark.createDataFrame([(0, 1), (1, 1)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_civil(spark, df, str(tmp_path)).count() == 3
 
 
 def test_repeated_and_null_keys_lose_no_group(spark):
