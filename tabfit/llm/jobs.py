@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import (bpe, near_dup, ngram_lm, packing, quality, sharding, token_counts, top_k,
-                        toxicity)
+from tabfit.llm import (bpe, near_dup, ngram_lm, packing, page_text, quality, sharding, token_counts,
+                        top_k, toxicity, whitening)
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,3 +91,17 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), ~held_out)
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model, out="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet").select("page_id", "url", "html")
+    return page_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whitened components of every embedding, one row each."""
+    rows = whitening.whiten_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+    return rows.select("vec_id", "n", "deviation", "identity_error",
+                       F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained", "identity_error")
