@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import (bpe, near_dup, ngram_lm, packing, page_text, quality, sharding, token_counts,
-                        top_k, toxicity, whitening)
+from tabfit.llm import (alignment, bpe, near_dup, ngram_lm, packing, page_text, quality, sharding,
+                        token_counts, top_k, toxicity, whitening)
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,3 +105,9 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("vec_id", "n", "deviation", "identity_error",
                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "found")).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained", "identity_error")
+
+
+def token_alignments(spark: SparkSession, base_dir: str, vocabulary: str | None = None, other: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    other = other or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.count_alignments(_documents(spark, base_dir), _tokenizer(vocabulary), other)
