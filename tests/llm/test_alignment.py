@@ -4,6 +4,7 @@ texts are made up for the tests."""
 import bisect
 import collections
 import hashlib
+import itertools
 import os
 
 import numpy as np
@@ -44,8 +45,7 @@ def by_brute_force(texts):
         for i, (start, end) in enumerate(a_spans):
             while b_spans[j][1] <= start:
                 j += 1
-            links += [(a[i], b[k]) for k in range(j, len(b)) if b_spans[k][0] < end] if len(b) < 1000 else [
-                (a[i], b[k]) for k in range(j, min(len(b), j + 50)) if b_spans[k][0] < end]
+            links += [(a[i], b[k]) for k in itertools.takewhile(lambda k: b_spans[k][0] < end, range(j, len(b)))]
         ends = sorted({e for _, e in a_spans} & {e for _, e in b_spans})
         groups = [([], []) for _ in ends]
         for side, ids, places in ((0, a, a_spans), (1, b, b_spans)):

@@ -17,7 +17,7 @@ def table(spark, vectors):
 def test_equals_numpy_with_many_copies(spark, by_count):
     r = np.random.default_rng(1)
     plain = (r.normal(size=(300, 6)) @ r.normal(size=(6, 6))).astype(np.float32)
-    vectors = [*plain.tolist(), *[plain[0].tolist()] * 200, None, [1.0, None, 1, 1, 1, 1], [float("nan")] * 6, [float("inf")] * 6, [], [1.0]]
+    vectors = [*plain.tolist(), *[plain[0].tolist()] * 200, None, [1.0, None, 1.0, 1.0, 1.0, 1.0], [float("nan")] * 6, [float("inf")] * 6, [], [1.0]]
     got = {x.vec_id: x for x in whiten_vectors(table(spark, vectors), components=4, by_count=by_count).collect()}
     assert sorted(got) == list(range(500))
     codes = np.floor(64 * np.array(vectors[:500], float)).astype(np.int64) + 1_000_000
