@@ -18,7 +18,8 @@ from tabfit.operators.models import fit_logistic
 from tabfit.operators.prepare import drop_nulls as drop_nulls_op
 from tabfit.operators.prepare import keyed_split, record_view as record_view_op
 from tabfit.session import run_dir, write_table
-from tabfit.sources.tables import read_table
+from tabfit.sources.files import read_csv, write_csv
+from tabfit.sources.tables import SCHEMAS, read_table
 
 MODEL_COLUMNS = ["passenger_id", "survived", "pclass", "name", "sex", "age",
                  "sibsp", "parch", "fare", "embarked"]
@@ -60,6 +61,14 @@ def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     return one_hot_table(idx).select("category", "category_index", "indicator")
 
 
+def passenger_csv_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hand all passengers over as quoted CSV files and load them from there:
+    the same rows, with null and empty text kept apart."""
+    files = run_dir(spark, "passenger_csv")
+    write_csv(_passengers(spark, base_dir), files)
+    return read_csv(spark, files, schema=SCHEMAS["passengers"], multiline=True)
+
+
 # ------------------------------------------------------------- classifier
 
 def _split(spark: SparkSession, base_dir: str):
