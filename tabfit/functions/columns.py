@@ -42,6 +42,12 @@ def utc_hour(ts: str | Column) -> Column:
     return F.pmod(F.floor(secs / F.lit(3600)), F.lit(24)).cast("int")
 
 
+def utc_month(ts: str | Column) -> Column:
+    """First day of the UTC calendar month of an instant, whatever the session zone."""
+    days = F.floor(epoch_seconds(ts) / F.lit(SECONDS_PER_DAY)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
+
+
 def ntz_epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a zone-less date-time read
     as written (that is, as UTC); no time-zone conversion takes place."""

@@ -17,7 +17,7 @@ _NOT_JOBS = {
     "click_model", "visit_flags", "score_visits", "ols_summary", "order_frame",
     "customer_frame", "mixed_frame", "event_frame", "spend_frame", "blob_frame",
     "candidate_rows", "spend_lines", "measure_lines", "point_lines", "spend_files",
-    "measure_files", "point_files", "read_table",
+    "measure_files", "point_files", "read_table", "store_gap_filling_model",
 }
 
 

@@ -25,6 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tabfit.functions.columns import sigmoid, squared_distance
 from tabfit.operators.features import assemble_vector
@@ -108,6 +109,37 @@ def logistic_scores(weights: Sequence[float], intercept: float, features: Sequen
     return prob, pred
 
 
+@dataclass
+class ClassModel:
+    """A multinomial logistic model whose classes are any integers."""
+    classes: list[int]          # classes with training rows, ascending
+    model: LogisticRegressionModel | None  # None when training has fewer than two classes
+    features_col: str = "features"
+
+    def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """``df`` with the class of highest probability, ties to the lower one;
+        null if there was no training row."""
+        if self.model is None:
+            return df.withColumn(out, F.lit(self.classes[0] if self.classes else None).cast("int"))
+        scored = self.model.transform(df)
+        names = F.array(*[F.lit(c) for c in self.classes])
+        return scored.select(*df.columns, F.element_at(names, F.col(self.model.getPredictionCol()).cast("int") + 1).alias(out))
+
+
+def fit_classes(df: DataFrame, features_col: str = "features", label: str = "label", reg_param: float = 0.0,
+                tol: float = 1e-10, max_iter: int = 1000) -> ClassModel:
+    """Multinomial logistic regression with intercepts (MLlib). The classes are
+    the integers that ``label`` takes, whatever they are; the driver holds a
+    weight vector per class, as the model itself does."""
+    classes = sorted(r[0] for r in df.select(F.col(label).cast("int")).distinct().collect())
+    if len(classes) < 2:
+        return ClassModel(classes, None, features_col)
+    number = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label).cast("int")) - 1
+    lr = LogisticRegression(featuresCol=features_col, labelCol="_class", predictionCol="_predicted", rawPredictionCol="_raw",
+                            probabilityCol="_probability", regParam=reg_param, family="multinomial", tol=tol, maxIter=max_iter)
+    return ClassModel(classes, lr.fit(df.select(features_col, number.cast("double").alias("_class"))), features_col)
+
+
 # ------------------------------------------------------------------ k-means
 
 @dataclass
@@ -265,6 +297,9 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     classes can be separated have no finite optimum: the likelihood flattens
     out or the steps never end, and they get null coefficients.
 
+    ``group`` may be a column of arrays: the row then counts in each of these
+    groups, as in overlapping windows of time, and is stored only once.
+
     Returns (grp, term_index, coefficient, converged) with term 0 the
     intercept and term j the j-th feature, in original units. Each step's
     weights are written under a fresh run folder (see tabfit.session).
@@ -278,10 +313,12 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
     stds = [float(stats[f"s{i}"] or 0.0) or 1.0 for i in range(len(features))]
     z = [F.lit(1.0)] + [(F.col(c).cast("double") - F.lit(m)) / F.lit(s)
                         for c, m, s in zip(features, means, stds)]
-    data = (spread(df).select(F.col(group).cast("bigint").alias("grp"),
+    several = isinstance(df.schema[group].dataType, ArrayType)
+    rows = (spread(df).select(F.col(group).cast("array<bigint>" if several else "bigint").alias("grp"),
                       F.col(label).cast("double").alias("y"),
                       F.array(*z).alias("z"))
               .persist())
+    data = rows.withColumn("grp", F.explode("grp")) if several else rows
     # Start from each group's base rate: intercept logit(mean y), weights 0.
     rate = F.least(F.greatest(F.avg("y"), F.lit(1e-6)), F.lit(1 - 1e-6))
     start = F.log(rate / (F.lit(1.0) - rate))
@@ -346,4 +383,4 @@ def fit_logistic_by_group(df: DataFrame, group: str, features: Sequence[str],
             F.when(F.col("converged"), F.col("coefficient")).otherwise(F.lit(None).cast("double")),
         ).select(F.col("grp"), F.col("term_index").cast("int"), "coefficient", "converged")
     finally:
-        data.unpersist()
+        rows.unpersist()

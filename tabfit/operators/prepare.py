@@ -38,6 +38,35 @@ def select_label(df: DataFrame, label: str | None, features: Sequence[str],
     return df.select(*cols)
 
 
+def feature_leakage(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
+    """How each feature relates to ``label`` over the rows where both are known
+    (neither null nor NaN): (feature, n, correlation, leaks).
+
+    A feature leaks if it equals the label in every such row; a strong
+    correlation alone is no leak. The correlation is null when either side is
+    constant or n is below 2. One aggregate covers all features."""
+    y = F.col(label).cast("double")
+    known_label = y.isNotNull() & ~F.isnan(y)
+    found = []
+    for i, name in enumerate(features):
+        x = F.col(name).cast("double")
+        both = known_label & x.isNotNull() & ~F.isnan(x)
+        a, b = F.when(both, x), F.when(both, y)
+        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        found.append(F.struct(F.lit(name).alias("feature"), F.count_if(both).alias("n"),
+                              F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))).alias("correlation"),
+                              ((F.count_if(both) > 0) & (F.count_if(both & (x != y)) == 0)).alias("leaks")).alias(f"f{i}"))
+    return df.agg(*found).select(F.inline(F.array(*[F.col(f"f{i}") for i in range(len(found))])))
+
+
+def refuse_leaks(df: DataFrame, label: str, features: Sequence[str]) -> None:
+    """Raise a ValueError if a feature gives the label away (see
+    :func:`feature_leakage`). Called before a fit."""
+    leaking = [r.feature for r in feature_leakage(df, label, features).where("leaks").collect()]
+    if leaking:
+        raise ValueError(f"features that equal the label {label!r}: {', '.join(leaking)}")
+
+
 def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of ``subset`` (default: all columns) or a
     NaN in any floating-point column among them. Empty strings are values."""

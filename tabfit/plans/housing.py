@@ -19,7 +19,7 @@ from tabfit.operators.features import assemble_array, assemble_vector
 from tabfit.operators.models import coefficient_rows, fit_linear
 from tabfit.operators.prepare import drop_rename as drop_rename_op
 from tabfit.functions.columns import keyed_bucket
-from tabfit.operators.prepare import random_split
+from tabfit.operators.prepare import random_split, refuse_leaks, select_label
 from tabfit.operators.tuning import param_grid, pick_best, search_linear
 from tabfit.session import run_dir, write_table
 from tabfit.sources.tables import read_table
@@ -99,9 +99,9 @@ def housing_validate_quarantine(spark: SparkSession, base_dir: str) -> DataFrame
 # ------------------------------------------------------------ least squares
 
 def _price_model(spark: SparkSession, base_dir: str, out: str):
-    rows = usable_rows(_housing(spark, base_dir)).select("area_id", LABEL, *FEATURES)
-    data = assemble_vector(rows, FEATURES).withColumnRenamed(LABEL, "label")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = select_label(usable_rows(_housing(spark, base_dir)), LABEL, FEATURES, keep=["area_id"])
+    data = assemble_vector(rows, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    refuse_leaks(data, "label", FEATURES)
     model = fit_linear(data)
     scored = (model.transform(data)
                    .select("area_id", "label", "prediction",
@@ -159,7 +159,7 @@ def validated_price_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     areas. Returns coefficient and metric rows; writes test predictions."""
     out = run_dir(spark, "validated_price_regression")
     rows = usable_rows(_housing(spark, base_dir), VALIDATED_FEATURES)
-    data = assemble_vector(rows.select("area_id", F.col(LABEL).alias("label"), *VALIDATED_FEATURES),
+    data = assemble_vector(select_label(rows, LABEL, VALIDATED_FEATURES, keep=["area_id"]),
                            VALIDATED_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, fit_rows, val_rows, test = _outer_inner(data)
@@ -195,7 +195,7 @@ def price_regression_grid(spark: SparkSession, base_dir: str,
     the keyed splits of :func:`validated_price_regression`; the winner is
     refitted on all outer-train rows and scored on the test rows."""
     rows = usable_rows(_housing(spark, base_dir), VALIDATED_FEATURES)
-    data = assemble_vector(rows.select("area_id", F.col(LABEL).alias("label"), *VALIDATED_FEATURES),
+    data = assemble_vector(select_label(rows, LABEL, VALIDATED_FEATURES, keep=["area_id"]),
                            VALIDATED_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, fit_rows, val_rows, test = _outer_inner(data)

@@ -32,8 +32,10 @@ SEGMENT_FEATURES = [f"q_{t.lower()}" for t in PART_TYPES]
 
 
 def _exact_sum(c: str):
-    """Sum of money values in exact cents, returned as a double."""
-    return F.sum(F.col(c).cast("decimal(18,2)")).cast("double")
+    """Sum of money values in exact cents, returned as a double; NaN if any
+    value is, as an amount that isn't a number can't be left out of a sum."""
+    total = F.sum(F.when(~F.isnan(c), F.col(c)).cast("decimal(18,2)")).cast("double")
+    return F.when(F.count_if(F.isnan(c)) > 0, F.lit(float("nan"))).otherwise(total)
 
 
 # ------------------------------------------------------------------ frames

@@ -1,22 +1,23 @@
 """Passenger survival jobs over ``passengers``: complete-row filtering, a
 long-form record view, a keyed train/test split, category numbering and
-one-hot indicators, and a logistic survival classifier built as an MLlib
-pipeline whose every statistic is learned from the training rows only."""
+one-hot indicators, exact imputation of ages, a model of the travel class, and a
+logistic survival classifier whose every statistic is learned from the training
+rows only."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import keyed_bucket
 from tabfit.operators.evaluate import confusion_counts
-from tabfit.operators.features import (assemble_vector, category_index, fit_categories,
-                                       one_hot_columns, one_hot_table)
-from tabfit.operators.models import fit_logistic
+from tabfit.operators.features import assemble_vector, category_index, one_hot_table
+from tabfit.operators.models import fit_classes
 from tabfit.operators.prepare import drop_nulls as drop_nulls_op
 from tabfit.operators.prepare import keyed_split, record_view as record_view_op
+from tabfit.operators.ranks import impute_medians
+from tabfit.operators.table_model import MEDIAN, TableModel, fit_table_model
 from tabfit.session import run_dir, write_table
 from tabfit.sources.files import read_csv, write_csv
 from tabfit.sources.tables import SCHEMAS, read_table
@@ -78,44 +79,18 @@ def _split(spark: SparkSession, base_dir: str):
     return rows.where(b < 7000), rows.where(b >= 7000)
 
 
-class SurvivalModel:
-    """Category lists and logistic weights learned from the training rows.
+FEATURES = NUMERIC_BEFORE + ["sex"] + NUMERIC_AFTER + ["embarked"]
+RIDGE = 1e-4
 
-    Categories are numbered by training frequency (ties alphabetical) and
-    one-hot encoded without the last; the features are pclass, the sex
-    indicators, age, sibsp, parch, fare and the port indicators.
-    """
 
-    def __init__(self, train: DataFrame):
-        self.categories = fit_categories(train, CATEGORICAL)
-        encoded, names = one_hot_columns(train, self.categories)
-        self.feature_columns = (NUMERIC_BEFORE + names["sex"] + NUMERIC_AFTER
-                                + names["embarked"])
-        self.terms = (NUMERIC_BEFORE + [f"sex={c}" for c in self.categories["sex"][:-1]]
-                      + NUMERIC_AFTER
-                      + [f"embarked={c}" for c in self.categories["embarked"][:-1]])
-        self.model = fit_logistic(encoded, self.feature_columns)
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        encoded, _ = one_hot_columns(df, self.categories)
-        return self.model.transform(assemble_vector(encoded, self.feature_columns))
-
-
-def _fit(spark: SparkSession, base_dir: str):
+def _fit(spark: SparkSession, base_dir: str, reg_param: float = 0.0) -> tuple[TableModel, DataFrame]:
     train, test = _split(spark, base_dir)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = SurvivalModel(train)
-    finally:
-        train.unpersist()
-    return model, test
+    return fit_table_model(train, FEATURES, CATEGORICAL, reg_param=reg_param), test
 
 
-def _test_scores(model: SurvivalModel, test: DataFrame) -> DataFrame:
+def _test_scores(model: TableModel, test: DataFrame) -> DataFrame:
     return model.transform(test).select(
-        "passenger_id", F.col("survived").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("int").alias("prediction"))
+        "passenger_id", F.col("survived").cast("int").alias("label"), "probability", "prediction")
 
 
 def survival_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,14 +108,57 @@ def survival_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     return _test_scores(model, test)
 
 
+def _term_rows(spark: SparkSession, model: TableModel) -> DataFrame:
+    return spark.createDataFrame(list(zip(model.terms(), model.weights or [])), "term string, coefficient double")
+
+
 def survival_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and weights of the survival model, named by feature and,
     for indicators, by category ('sex=<c>', 'embarked=<c>')."""
-    model, _ = _fit(spark, base_dir)
-    lr = model.model
-    rows = [("intercept", float(lr.intercept))] + [
-        (n, float(w)) for n, w in zip(model.terms, lr.coefficients.toArray())]
-    return spark.createDataFrame(rows, "term string, coefficient double")
+    return _term_rows(spark, _fit(spark, base_dir)[0])
+
+
+def survival_coefficients_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weights of :func:`survival_coefficients` under a small penalty,
+    which makes them unique also where a category has only one label."""
+    return _term_rows(spark, _fit(spark, base_dir, RIDGE)[0])
+
+
+def store_gap_filling_model(spark: SparkSession, base_dir: str) -> str:
+    """Fit the survival model on all training passengers, gaps filled, store it
+    as one table and return that table's folder. It scores every passenger:
+    missing ages and fares become medians, a missing port is empty text, and
+    unknown categories count as none of the known ones."""
+    path = run_dir(spark, "survival_model")
+    rows = _passengers(spark, base_dir).where(keyed_bucket("passenger_id", "12345") < 7000)
+    model = fit_table_model(rows.withColumn("label", F.col("survived").cast("double")), FEATURES, CATEGORICAL,
+                            fills={"age": MEDIAN, "fare": MEDIAN, "embarked": ""}, reg_param=RIDGE, unseen_fails=False)
+    model.save(spark, path)
+    return path
+
+
+def passenger_class_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out confusion counts of a model that predicts the travel class from
+    age, relatives and fare, over every class that occurs."""
+    rows = drop_nulls_op(_passengers(spark, base_dir).select("passenger_id", "pclass", *NUMERIC_AFTER))
+    frame = assemble_vector(rows, NUMERIC_AFTER).withColumnRenamed("pclass", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bucket = keyed_bucket("passenger_id", "12345")
+        model = fit_classes(frame.where(bucket < 7000))
+        classes = [r.label for r in frame.select("label").distinct().collect()]
+        scores = write_table(model.predict(frame.where(bucket >= 7000)).select("passenger_id", "label", "prediction"),
+                             f"{run_dir(spark, 'passenger_class_classifier')}/test_predictions")
+    finally:
+        frame.unpersist()
+    return confusion_counts(scores, classes=classes)
+
+
+def passenger_age_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(passenger_id, age, imputed) of every row: a missing age becomes the
+    median of the known ages of the same class and sex or, without any, of all."""
+    rows = _passengers(spark, base_dir).select("passenger_id", "pclass", "sex", "age")
+    filled = impute_medians(rows, "age", ["pclass", "sex"], flag="imputed")
+    return filled.select("passenger_id", "age", "imputed")
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

@@ -12,8 +12,9 @@ from tabfit.functions.columns import complete_rows
 from tabfit.operators.evaluate import metric_rows, regression_metrics
 from tabfit.operators.features import assemble_vector
 from tabfit.operators.models import coefficient_rows, fit_linear
-from tabfit.operators.prepare import newest_snapshot
+from tabfit.operators.prepare import feature_leakage, newest_snapshot, refuse_leaks, select_label
 from tabfit.operators.upsert import merge_newest
+from tabfit.plans import housing
 from tabfit.session import run_dir, write_table
 from tabfit.sources.tables import read_table
 
@@ -41,10 +42,10 @@ def spend_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "spend_regression")
     current = newest_snapshot(_snapshots(spark, base_dir))
     cols = FEATURES + [LABEL]
-    rows = current.where(complete_rows(cols, cols)).select(
-        "customer_id", F.col(LABEL).alias("label"), *FEATURES)
+    rows = select_label(current.where(complete_rows(cols, cols)), LABEL, FEATURES, keep=["customer_id"])
     data = assemble_vector(rows, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        refuse_leaks(data, "label", FEATURES)
         model = fit_linear(data)
         scored = model.transform(data).select(
             "customer_id", "label", "prediction",
@@ -59,6 +60,16 @@ def spend_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(summary, f"{out}/summary")
 
 
+def feature_leakage_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Screen every numeric column that the spend and the price regression could
+    use, the targets included, for those that give the target away. Rows
+    (model, feature, n, correlation, leaks); the regressions refuse such a
+    feature."""
+    spend = feature_leakage(newest_snapshot(_snapshots(spark, base_dir)), LABEL, FEATURES + [LABEL])
+    price = feature_leakage(read_table(spark, base_dir, "housing_areas"), housing.LABEL, housing.MEASURED)
+    return spend.select(F.lit("spend").alias("model"), "*").union(price.select(F.lit("price").alias("model"), "*"))
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 # Each customer's newest snapshot, all columns unchanged.

@@ -7,6 +7,7 @@ and profile jobs use exactly the segments that were reported."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tabfit.operators.features import assemble_array, l1_normalize_array
 from tabfit.operators.models import (KMeansResult, assign_clusters, fit_kmeans,
-                                     kmeans_center_rows)
+                                     kmeans_center_rows, nearest_center)
 from tabfit.session import read_parquet_if_present, run_dir, store_path, write_table
 from tabfit.sources.tables import read_table
 
@@ -92,6 +93,25 @@ def segment_assign(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_id", "cluster", "distance_sq")
 
 
+# Centres of an earlier segmentation, in the order of SPEND.
+STORED_CENTERS = [[8000, 18511, 27574, 1997, 12407, 2252], [8253, 3825, 5280, 2573, 1773, 1137],
+                  [35941, 6044, 6289, 6714, 1040, 3049]]
+
+
+def kmeans_cost_check(spark: SparkSession, base_dir: str, centers: Sequence[Sequence[float]] = STORED_CENTERS) -> DataFrame:
+    """How well stored segment centres fit the current customers: rows nearest
+    to each centre and their summed squared distance, with the total. The
+    centres stay as they are, so parts of the table add up."""
+    centers = np.array(centers, dtype=float)
+    cluster, cost = nearest_center([F.col(c).cast("double") for c in SPEND], centers)
+    found = _spend(spark, base_dir).select(cluster.alias("cluster"), cost.alias("cost")).groupBy("cluster").agg(
+        F.count("*").alias("size"), F.sum("cost").alias("cost"))
+    every = spark.range(len(centers)).select(F.col("id").cast("int").alias("cluster"))
+    rows = every.join(found, "cluster", "left").fillna(0, ["size", "cost"])
+    # One row per centre.
+    return rows.withColumn("total_cost", F.sum("cost").over(Window.partitionBy()))
+
+
 def segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel and region make-up of each segment: rows per (cluster,
     channel, region) and their share of the cluster."""
