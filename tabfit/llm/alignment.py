@@ -41,7 +41,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabfit.llm.blocks import new_block_id, squeeze, unsqueeze
+from tabfit.llm.blocks import Numbers, new_block_id, squeeze, unsqueeze
 from tabfit.llm.bpe import PATTERN, load_vocabulary
 from tabfit.llm.columns import quoted
 from tabfit.session import run_dir, write_table
@@ -175,12 +175,6 @@ def load_aligner(a_path: str, b_path: str) -> Aligner:
     return Aligner(a_path, b_path)
 
 
-class _Numbers(dict):
-    def __missing__(self, word: str) -> int:
-        self[word] = n = len(self)
-        return n
-
-
 # What a word adds to a text's counts.
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -196,7 +190,7 @@ class _Block:
     """Texts as numbers of their words, and the words' alignment."""
 
     def __init__(self):
-        self.keys, self.sizes, self.codes, self.numbers, self.held = [], [], array("I"), _Numbers(), 0
+        self.keys, self.sizes, self.codes, self.numbers, self.held = [], [], array("I"), Numbers(), 0
 
     def add(self, key: object, text: str) -> None:
         words = split_words(text) if text else []

@@ -20,6 +20,14 @@ from tabfit.session import run_dir
 BLOCK_BYTES = 8 << 20
 
 
+class Numbers(dict):
+    """Numbers what it is asked for by first appearance."""
+
+    def __missing__(self, item: object) -> int:
+        self[item] = n = len(self)
+        return n
+
+
 def new_block_id() -> int:
     return uuid.uuid4().int >> 65
 
@@ -45,4 +53,7 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (blocks.write.format("parquet").option("path", run_dir(spark, "text-blocks")).option("compression", "zstd")
      .bucketBy(parts, "block").saveAsTable(table))
-    return spark.table(table)
+    stored = spark.table(table)
+    # The rows are read from their folder; the name was only needed for the buckets.
+    spark.sql(f"DROP TABLE {table}")
+    return stored

@@ -1,13 +1,14 @@
 """Byte-level BPE encoding and decoding of whole tables.
 
 ``encode_documents`` keeps one table of distinct words for the corpus: texts
-are split into words in Spark tasks, each distinct word is encoded once, and
-the ids are joined back to the texts by position. ``decode_documents`` looks
-ids up in the vocabulary's list of pieces.
+are split into words in Spark tasks, equal words meet in one task that encodes
+them, and the ids are joined back to the texts by position. ``decode_documents``
+looks ids up in the vocabulary's list of pieces.
 
 Texts travel as blocks: the numbers of their words in the block's own word
-list. Only word lists and encoded words are shuffled, so the work follows the
-distinct words of each block, and a frequent word costs one row per block.
+list. That list is cut into slices of the hash range and sent compressed, one
+row per block and slice, and the ids come back in the same order. So the work
+follows the distinct words of each block, and no word is frequent.
 
 The vocabulary file is a ``tokenizers`` JSON file of a byte-level BPE model
 without normaliser or added prefix space; ids equal that library's with
@@ -28,11 +29,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.llm.blocks import BLOCK_BYTES, new_block_id, squeeze, store_blocks, unsqueeze
+from tabfit.llm.blocks import BLOCK_BYTES, Numbers, new_block_id, squeeze, store_blocks, unsqueeze
 from tabfit.llm.columns import quoted
 
 # How byte-level BPE splits a text before merging.
@@ -42,7 +45,9 @@ SPACES = "\t-\r \x85\xa0  -     　"
 SEGMENT = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # Marks a word that is taken literally; other words stand for " " + word.
 LITERAL = "  "
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
+# Words of all blocks that one encoding task gets, about.
+SLICE_WORDS = 2_000_000
 
 
 class Irregular(Exception):
@@ -138,13 +143,40 @@ class WordEncoder(dict):
         return b"".join(map_words(text, self.special, self.__getitem__))
 
 
-class _Numbers(dict):
+class _Words(Numbers):
     """Numbers words by first appearance."""
 
     def __missing__(self, word: str) -> int:
         check_word(word)
-        self[word] = n = len(self)
-        return n
+        return super().__missing__(word)
+
+
+def deal_words(words: pa.Array, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block sends its words, and how many go to each
+    slice: by slice of the hash range, then alphabetically, which packs well."""
+    texts = words.to_pylist()
+    part = np.fromiter((xxhash.xxh32_intdigest(w) for w in texts), np.int64, count=len(texts)) * slices >> 32
+    place = pc.rank(words, tiebreaker="first").to_numpy().astype(np.int64)
+    return np.lexsort((place, part)), np.bincount(part, minlength=slices)
+
+
+def _pack(items: list[bytes]) -> bytes:
+    """Values as one compressed binary: their sizes, then their bytes."""
+    data = b"".join(items)
+    sizes = np.fromiter(map(len, items), "<u4", count=len(items)).tobytes()
+    codec = pa.Codec("zstd")
+    return b"".join([np.array([len(items), len(data)], "<u8").tobytes(), *(
+        np.array([len(x)], "<u8").tobytes() + x for x in (codec.compress(sizes, asbytes=True), codec.compress(data, asbytes=True)))])
+
+
+def _unpack(packed: bytes) -> list[bytes]:
+    count, size = np.frombuffer(packed, "<u8", 2).tolist()
+    first = int(np.frombuffer(packed, "<u8", 1, 16)[0])
+    codec = pa.Codec("zstd")
+    sizes = codec.decompress(packed[24:24 + first], 4 * count, asbytes=True) if count else b""
+    data = codec.decompress(packed[32 + first:], size, asbytes=True) if size else b""
+    ends = np.cumsum(np.frombuffer(sizes, "<u4"), dtype=np.int64).tolist()
+    return [data[i:j] for i, j in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
@@ -155,7 +187,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 def _blocks(special: dict[str, int], kind: pa.DataType) -> Callable:
     """Texts as blocks of word numbers with the block's word list."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sizes, codes, numbers, held = [], [], array("I"), _Numbers(), 0
+        keys, sizes, codes, numbers, held = [], [], array("I"), _Words(), 0
 
         def block() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -173,7 +205,7 @@ def _blocks(special: dict[str, int], kind: pa.DataType) -> Callable:
                 held += len(text)
                 if held >= BLOCK_BYTES:
                     yield block()
-                    keys, sizes, codes, numbers, held = [], [], array("I"), _Numbers(), 0
+                    keys, sizes, codes, numbers, held = [], [], array("I"), _Words(), 0
         if keys:
             yield block()
 
@@ -192,28 +224,41 @@ def encode_documents(df: DataFrame, vocabulary_path: str, key: str = "doc_id", t
     blocks = rows.mapInArrow(_blocks(vocabulary.special, arrow_type),
                              f"block long, keys array<{key_type}>, sizes array<int>, codes binary, words array<string>")
     blocks = store_blocks(blocks)
-    # Each distinct word meets in one task, whichever blocks it comes from.
-    placed = blocks.select("block", F.posexplode("words").alias("at", "word")).repartition("word")
+    total = blocks.agg(F.sum(F.size("words"))).first()[0] or 0
+    slices = max(1, total // SLICE_WORDS)
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = pa.array(map(encoder.__getitem__, batch.column(2).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], ["block", "at", "ids"])
+            for i in range(batch.num_rows):
+                words = batch.column(1)[i].values
+                order, counts = deal_words(words, slices)
+                ordered = [w.encode() for w in words.take(pa.array(order)).to_pylist()]
+                ends = np.cumsum(counts).tolist()
+                for part, (first, last) in enumerate(zip([0, *ends], ends)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([part]), pa.array([batch.column(0)[i].as_py()]), pa.array([_pack(ordered[first:last])], pa.binary())],
+                        ["slice", "block", "words"])
+
+    def encode_slice(table: pa.Table) -> pa.Table:
+        """Ids of every word of a slice, block by block."""
+        encoder = WordEncoder(vocabulary)
+        ids = [_pack([encoder[w.decode()] for w in _unpack(packed.as_py())]) for packed in table.column("words")]
+        return pa.table({"block": table.column("block"), "slice": table.column("slice"), "ids": pa.array(ids, pa.binary())})
 
-    encoded = placed.mapInArrow(encode_words, "block long, at int, ids binary")
-    back = encoded.groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("encoded"))
-    joined = blocks.select("block", "keys", "sizes", "codes").join(back, "block", "left").drop("block")
+    sent = blocks.select("block", "words").mapInArrow(send, "slice long, block long, words binary")
+    encoded = sent.groupBy("slice").applyInArrow(encode_slice, "block long, slice long, ids binary")
+    back = encoded.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("slice", "ids"))).alias("encoded"))
+    joined = blocks.select("block", "keys", "sizes", "codes", "words").join(back, "block").drop("block")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 keys, sizes = batch.column(0)[i].values, batch.column(1)[i].values.to_pylist()
-                encoded = batch.column(3)[i].values
-                ids = [b""] * (len(encoded) if encoded is not None else 0)
-                if ids:
-                    for at, word_ids in zip(encoded.field("at").to_pylist(), encoded.field("ids").to_pylist()):
-                        ids[at] = word_ids
+                order, _ = deal_words(batch.column(3)[i].values, slices)
+                ids = [b""] * len(order)
+                found = (x for packed in batch.column(4)[i].values.field("ids") for x in _unpack(packed.as_py()))
+                for at, word_ids in zip(order.tolist(), found):
+                    ids[at] = word_ids
                 codes = unsqueeze(batch.column(2)[i].as_py(), sum(sizes))
                 at = 0
                 for first in range(0, len(keys), 500):

@@ -119,7 +119,9 @@ def fingerprint_links(prints: DataFrame, dense: int = DENSE) -> DataFrame:
     crowded = write_table(crowded, run_dir(prints.sparkSession, "crowded-halves"))
     some = not crowded.isEmpty()
     spread = probes.join(crowded, ["side", "half"], "left_anti") if some else probes
-    hit = table.select("side", "half", F.col("fingerprint").alias("a")).join(
+    # Sorted and merged: Spark can't tell how many rows ``explode`` makes and
+    # would broadcast them.
+    hit = table.select("side", "half", F.col("fingerprint").alias("a")).hint("merge").join(
         spread.select("side", "half", "exact", F.col("fingerprint").alias("b")), ["side", "half"])
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     links = hit.where((apart <= MAX_BITS) & (~F.col("exact") | (F.col("a") < F.col("b"))) & (apart > 0)).select("a", "b")
