@@ -32,31 +32,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfit.llm.blocks import new_block_id, squeeze, store_blocks, unsqueeze
+from tabfit.llm.blocks import Numbers, new_block_id, squeeze, store_blocks, unsqueeze
 from tabfit.llm.columns import quoted
 from tabfit.session import run_dir, write_table
 
 ORDER = 2
 STRENGTH = 30.0
 # Distinct n-grams that one counting task holds, about.
-SLICE_GRAMS = 4_000_000
-# Bytes of text in a block. Its part of the automaton takes about 60 times as much.
+SLICE_GRAMS = 2_000_000
+# Bytes of text in a block. Its n-grams and automaton take about 30 times as much.
 TEXT_BYTES = 4 << 20
 START, END = b" start", b" end"  # no word holds a space
 ODD1, ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)  # odd multipliers that mix bits
 
 
-class _Numbers(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        return n
-
-
 def _blocks(kind: pa.DataType):
     """Rows (key, text, train) as blocks; each text is start, words, end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def fresh():
-            numbers = _Numbers({START: 0, END: 1})
+            numbers = Numbers({START: 0, END: 1})
             return [], [], [], array("I"), numbers, 0
 
         keys, sizes, trains, codes, numbers, held = fresh()
@@ -134,8 +128,9 @@ def _read_block(batch: pa.RecordBatch, i: int, names: list[str], order: int) ->
 class BackoffAutomaton:
     """The states and arcs that a block's texts can reach.
 
-    State 0 is the empty history. ``arcs`` leads from state and token to an
-    arc; an arc has a weight and a next state.
+    State 0 is the empty history; its arcs are numbered like the tokens. The
+    other arcs are sorted by state and token. An arc has a weight and a next
+    state, a state what falling back costs and where it leads.
     """
 
     def __init__(self, grams: BlockGrams, totals: np.ndarray, n_tokens: int, n_words: int, strength: float):
@@ -145,51 +140,59 @@ class BackoffAutomaton:
         # A gram is a state if training has it and it is shorter than the order.
         level = (grams.keys & np.uint64(3)).astype(np.int64)
         state = np.where((totals > 0) & (np.maximum(level, 1) < order), np.arange(1, len(totals) + 1), 0)
-        self.fail, self.back = [0] * (len(totals) + 1), [0.0] * (len(totals) + 1)
-        back = np.zeros(len(totals) + 1)
-        back[1:] = np.log10(strength / (totals + strength))
-        self.back = back.tolist()
-        self.base = np.zeros(self.width)
-        self.known = np.zeros(self.width, bool)
+        self.fail = np.zeros(len(totals) + 1, np.int64)
+        self.back = np.append(0, np.log10(strength / (totals + strength)))
+        self.base, self.known = np.zeros(self.width), np.zeros(self.width, bool)
         self.base[codes], self.known[codes] = np.log10(chance), totals[grams.ids[0]] > 0
-        weights, self.next, self.arcs = self.base.tolist(), np.zeros(self.width, np.int64), {}
-        self.next[codes] = state[grams.ids[0]]
-        self.next = self.next.tolist()
+        first = np.zeros(self.width, np.int64)
+        first[codes] = state[grams.ids[0]]
         self.start = int(state[grams.ids[0][0]])
+        arcs, weights, following = [], [self.base], [first]
         for k in range(1, order):
             ends, one = np.unique(grams.ids[k], return_index=True)
             one = one[ends >= 0]
             history = grams.ids[k - 1][np.maximum(np.arange(len(codes)) - 1, 0)]
             chance = (totals[grams.ids[k]] + strength * chance) / (totals[history] + strength)
+            one = one[totals[grams.ids[k][one]] > 0]
             # What the longer gram falls back to: the same ending, one token shorter.
-            shorter = np.where(state[grams.ids[k - 1][one]] > 0, state[grams.ids[k - 1][one]], 0)
-            seen = totals[grams.ids[k][one]] > 0
-            one, shorter = one[seen], shorter[seen]
-            longer = state[grams.ids[k][one]]
-            for s, f in zip(longer[longer > 0].tolist(), shorter[longer > 0].tolist()):
-                self.fail[s] = f
-            arc = state[history[one]] * self.width + codes[one]
-            self.arcs.update(zip(arc.tolist(), range(len(weights), len(weights) + len(one))))
-            weights += np.log10(chance[one]).tolist()
-            self.next += np.where(longer > 0, longer, shorter).tolist()
-        self.weights = weights
-
-    def score(self, tokens: list[int]) -> float:
-        """log10 probability of a text's tokens after its start."""
-        arcs, back, fail, weights, following, width = self.arcs, self.back, self.fail, self.weights, self.next, self.width
-        state, total = self.start, 0.0
-        for token in tokens:
-            while state:
-                arc = arcs.get(state * width + token)
-                if arc is not None:
-                    break
-                total += back[state]
-                state = fail[state]
-            else:
-                arc = token
-            total += weights[arc]
-            state = following[arc]
-        return total
+            shorter, longer = state[grams.ids[k - 1][one]], state[grams.ids[k][one]]
+            self.fail[longer[longer > 0]] = shorter[longer > 0]
+            arcs.append(state[history[one]] * self.width + codes[one])
+            weights.append(np.log10(chance[one]))
+            following.append(np.where(longer > 0, longer, shorter))
+        arcs = np.concatenate(arcs) if arcs else np.zeros(0, np.int64)
+        order = np.argsort(arcs)
+        self.arcs = arcs[order]
+        places = np.append(np.arange(self.width), self.width + order)
+        self.weights, self.next = np.concatenate(weights)[places], np.concatenate(following)[places]
+
+    def score(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """log10 probability of each text's tokens after its start. All texts
+        are read from left to right together, one token a step."""
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
+        state, total = np.full(len(sizes), self.start), np.zeros(len(sizes))
+        reading = len(sizes)
+        for step in range(1, int(sizes[0]) if len(sizes) else 0):
+            while sizes[reading - 1] <= step:
+                reading -= 1
+            arc = codes[starts[:reading] + step].astype(np.int64)
+            left = np.flatnonzero(state[:reading])
+            while len(left):
+                at = state[left]
+                wanted = at * self.width + codes[starts[left] + step]
+                place = np.searchsorted(self.arcs, wanted)
+                found = self.arcs[np.minimum(place, len(self.arcs) - 1)] == wanted if len(self.arcs) else np.zeros(len(left), bool)
+                arc[left[found]] = self.width + place[found]
+                left, at = left[~found], at[~found]
+                total[left] += self.back[at]
+                state[left] = self.fail[at]
+                left = left[state[left] > 0]
+            total[:reading] += self.weights[arc]
+            state[:reading] = self.next[arc]
+        out = np.empty(len(total))
+        out[order] = total
+        return out
 
 
 def score_documents(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text",
@@ -256,11 +259,11 @@ def score_documents(df: DataFrame, train: Column, key: str = "doc_id", text: str
         base, known = automaton.base[grams.codes], automaton.known[grams.codes]
         base[grams.first], known[grams.first] = 0, False
         starts = np.cumsum(sizes) - sizes
-        scores = [automaton.score(grams.codes[a + 1:a + n].tolist()) for a, n in zip(starts.tolist(), sizes.tolist())]
+        scores = automaton.score(grams.codes, starts, sizes)
         return pa.RecordBatch.from_arrays(
             [batch.column(names.index("keys"))[i].values, pa.array(sizes - 1, pa.int64()),
              pa.array(np.add.reduceat(known.astype(np.int64), starts)), pa.array(np.full(len(sizes), n_tokens, np.int64)),
-             pa.array(np.add.reduceat(base, starts)), pa.array(scores, pa.float64())],
+             pa.array(np.add.reduceat(base, starts)), pa.array(scores)],
             ["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

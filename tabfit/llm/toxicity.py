@@ -10,7 +10,8 @@ Labels belong to texts, not to windows. Training starts from the windows whose
 words stand out most in toxic texts, then twice scores all windows of the
 sample and goes on with the worst one of each text.
 
-Training reads at most ``SAMPLE`` texts of each class; scoring reads everything.
+Training reads at most ``SAMPLE`` texts of each class, in one task; scoring reads
+everything. Where a key has several texts, the first in byte order is learned from.
 Where that makes one class rarer in the sample than among the labels, scores are
 shifted back by the log odds, so 0.5 means the same however many labels there are.
 
@@ -20,14 +21,16 @@ labelled share of toxic ones (0 without labels); an empty table gives an empty
 table. Only the named columns are read.
 """
 
-from collections import Counter
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabfit.llm.blocks import Numbers
 from tabfit.llm.columns import quoted
 
 SAMPLE = 2000
@@ -39,6 +42,8 @@ BUCKETS = 1 << 20
 # rarer ones would only be learned by heart.
 MIN_SHARE = 0.01
 REMEMBERED = 200_000
+# Words whose n-grams are looked at together.
+WORDS = 20_000
 CHUNK = 4096
 
 
@@ -114,13 +119,20 @@ class ToxicityModel:
         self.share = sum(labels) / len(labels) if labels else 0.0
         self.trained = 0 < self.share < 1
         if self.trained:
-            self._fit([t.lower().split() for t in texts], np.array(labels, bool), np.random.default_rng(seed))
-
-    def _fit(self, texts: list[list[bytes]], toxic: np.ndarray, rng: np.random.Generator) -> None:
-        counts = [Counter(w for t, y in zip(texts, toxic) if y == side for w in set(t)) for side in (False, True)]
-        every = sorted(counts[0].keys() | counts[1].keys())
+            numbers = Numbers()
+            coded = [np.fromiter(map(numbers.__getitem__, t.lower().split()), np.int32) for t in texts]
+            every = sorted(numbers)
+            place = np.zeros(len(every), np.int32)
+            place[[numbers[w] for w in every]] = np.arange(len(every))
+            del numbers
+            self._fit(every, [place[t] for t in coded], np.array(labels, bool), np.random.default_rng(seed))
+
+    def _fit(self, every: list[bytes], texts: list[np.ndarray], toxic: np.ndarray, rng: np.random.Generator) -> None:
+        """Learn from ``texts``, given as places of their words in ``every``."""
         totals = np.array([(~toxic).sum(), toxic.sum()])
-        clean, bad = (np.fromiter((c[w] for w in every), float, count=len(every)) for c in counts)
+        clean, bad = np.zeros(len(every)), np.zeros(len(every))
+        for t, y in zip(texts, toxic):
+            (bad if y else clean)[np.unique(t)] += 1
         stand_out = _stand_out(clean, bad, totals)
         known = clean + bad >= max(2, MIN_SHARE * len(texts))
         self.words = {w: i + 1 for i, w in enumerate(w for w, k in zip(every, known) if k)}
@@ -130,9 +142,12 @@ class ToxicityModel:
 
         self.chars = []
         for size in GRAMS:
-            grams, starts = _grams(every, size)
-            owner = np.repeat(np.arange(len(every)), np.diff(np.append(starts, len(grams))))
-            seen = [np.bincount(grams, weights=c[owner], minlength=BUCKETS) for c in (clean, bad)]
+            seen = np.zeros((2, BUCKETS))
+            for first in range(0, len(every), WORDS):
+                grams, starts = _grams(every[first:first + WORDS], size)
+                owner = first + np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
+                for row, c in zip(seen, (clean, bad)):
+                    row += np.bincount(grams, weights=c[owner], minlength=BUCKETS)
             self.chars.append(_stand_out(*seen, totals).astype(np.float32))
         vectors = rng.normal(0, 0.1, (len(self.words) + 1, WORD_DIM))
         vectors[0] = 0
@@ -143,10 +158,9 @@ class ToxicityModel:
                   "rec0": weights(HIDDEN, 3 * HIDDEN), "rec1": weights(HIDDEN, 3 * HIDDEN),
                   "attend": weights(2 * HIDDEN, ATTEND), "focus": weights(ATTEND), "out": weights(2 * HIDDEN), "shift": np.zeros(1)}
 
-        number = {w: i for i, w in enumerate(every)}
-        coded = [np.fromiter((number[w] for w in t), np.int64, count=len(t)) for t in texts]
-        places, of, mask = windows(coded)
-        flat = np.append(np.concatenate(coded) if coded else [], 0).astype(np.int64)[places]
+        places, of, mask = windows(texts)
+        flat = np.append(np.concatenate(texts), 0).astype(np.int32)[places]
+        del places
         ids = np.fromiter((self.words.get(w, 0) for w in every), np.int64, count=len(every))
         spelled = self._spelling(every)
         hint = stand_out + spelled.sum(axis=1)
@@ -174,9 +188,10 @@ class ToxicityModel:
     def _spelling(self, words: list[bytes]) -> np.ndarray:
         """A word's character inputs: its most telling n-gram of each size."""
         out = np.zeros((len(words), CHAR_DIM))
-        for i, size in enumerate(GRAMS if words else ()):
-            grams, starts = _grams(words, size)
-            out[:, i] = np.maximum.reduceat(self.chars[i][grams], starts)
+        for first in range(0, len(words), WORDS):
+            for i, size in enumerate(GRAMS):
+                grams, starts = _grams(words[first:first + WORDS], size)
+                out[first:first + WORDS, i] = np.maximum.reduceat(self.chars[i][grams], starts)
         return out
 
     def forward(self, x: np.ndarray, mask: np.ndarray) -> tuple:
@@ -284,12 +299,19 @@ def learn_toxicity(df: DataFrame, labels: DataFrame, usable: Column, key: str =
     pick = lambda value: rows.where(F.col("label") == value).orderBy(F.xxhash64("label_key"), "label_key").limit(sample)
     few = F.broadcast(pick(1).union(pick(0)))  # at most two samples
     clean, toxic = rows.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    texts = df.join(few, F.col(quoted(key)) == F.col("label_key")).select(
-        F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).cast("binary").alias("text"), "label", "label_key")
-    found = sorted(texts.limit(4 * sample).collect(), key=lambda r: (r.label_key, r.label, bytes(r.text)))
     # A class is thinned by its number of labels over the sample's size.
     log_odds = float(np.log(max(toxic, sample) / max(clean, sample)))
-    return ToxicityModel([bytes(r.text) for r in found], [r.label for r in found], log_odds=log_odds)
+    texts = df.select(F.col(quoted(key)).alias("key"), F.coalesce(F.col(quoted(text)).cast("string"), F.lit("")).cast("binary").alias("text"))
+    # One text for each label, also where keys repeat.
+    found = texts.join(few, F.col("key") == F.col("label_key")).groupBy("label_key", "label").agg(F.min("text").alias("text"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        model = ToxicityModel([t for _, _, t in rows], [y for _, y, _ in rows], log_odds=log_odds)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # The sample is bounded, so one task can train on it; only weights come back.
+    return pickle.loads(found.repartition(1).mapInArrow(fit, "model binary").first().model)
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:

@@ -234,6 +234,15 @@ def test_toxicity_gradient_and_held_out_accuracy(spark):
     assert toxicity.ToxicityModel([], []).scorer()([b"x"])[0] == 0
 
 
+def test_learning_toxicity_ignores_columns_with_working_names(spark):
+    df = spark.createDataFrame([(i, "bad" if i % 2 else "good", i, 0) for i in range(40)] * 3, "doc_id long, text string, label int, label_key int")
+    labels = spark.createDataFrame([(i, i % 2, None) for i in range(40)], "doc_id long, toxic int, text string")
+    model = toxicity.learn_toxicity(df, labels, F.lit(True))
+    assert model.trained and model.share == 0.5
+    scores = {r.text: r.toxicity for r in toxicity.score_toxicity(df, model).collect()}
+    assert scores["bad"] > 0.5 > scores["good"]
+
+
 def test_toxicity_scores_follow_the_odds_of_all_labels(spark):
     r = random.Random(6)
     words = ["".join(r.choices("aeionrst", k=5)) for _ in range(100)]
