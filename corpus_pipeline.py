@@ -29,7 +29,8 @@ def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     model = learn_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), F.lit(True))
     if not model.trained:
         return docs
-    return score_toxicity(docs, model, out="_toxicity").where("_toxicity < 0.5").select(docs.columns)
+    score = "_" * (1 + max(map(len, docs.columns)))  # no column has this name
+    return score_toxicity(docs, model, out=score).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
