@@ -1,7 +1,8 @@
 """Shards that all match the corpus mixture: proportional stratified interleaving.
 
-Rows of each source are shuffled by a seeded hash and ranked; a row's rank
-divided by its source's size is its fractional rank. Sorted by fractional
+Rows of each source are shuffled by a seeded hash and ranked; a row's rank, plus
+an offset below 1 drawn for its source, divided by the source's size is its
+fractional rank. Sorted by fractional
 rank, the sources interleave in proportion, so equal cuts of that order give
 shards whose row counts differ by at most one and whose mixtures agree to
 within about a row per source.
@@ -60,7 +61,9 @@ def interleaved_shards(df: DataFrame, n_shards: int, source: str = "source", see
     bits = _range_bits(total)
 
     ranked = _with_rank(rows.withColumn("cell", F.shiftright("key", 64 - bits)), ["stratum"], "cell", [F.col("key")])
-    part = (F.col("rank") + 0.5) / F.col("size")
+    # Every source starts at a place of its own, so that many small ones spread evenly.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 34) / F.lit(1 << 30)
+    part = (F.col("rank") + offset) / F.col("size")
     ranked = write_table(
         ranked.select("row", "stratum", "key", part.alias("part"),
                       F.floor(part * (1 << bits)).alias("cell"), F.lit(0).alias("all")),
