@@ -12,9 +12,10 @@ assistant text is a target in its own window only: repeats are masked.
 
 Defined results: null texts and roles count as empty; turns with equal numbers
 are ordered by role and text, and repeated rows are separate turns; rows with
-a null conversation id form one conversation; a turn longer than the budget
-gets a window of its own, uncut; an empty table gives an empty table. Columns
-other than the four named ones are not read.
+a null conversation id form one conversation; a turn that exceeds the budget
+together with the system turn gets a window of its own, uncut and without
+history, and only such windows exceed the budget; an empty table gives an empty
+table. Columns other than the four named ones are not read.
 """
 
 from __future__ import annotations
@@ -80,14 +81,18 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history_turns: int = 2,
                & ~((F.col("at") == 1) & (F.col("role") == "system")))
     head = F.concat(F.lit("### "), _escape(F.col("role"), r"\\#/:"), F.lit(": "))
     body = _escape(F.col("text"), r"\\#/")
-    t = t.select("conv_id", "at", "tokens", head.alias("head"), body.alias("body"),
+    t = t.select("conv_id", "at", "tokens", "tail", "system_tokens", head.alias("head"), body.alias("body"),
                  (F.col("role") == "assistant").alias("target"),
                  F.when(repeats, F.array("window", F.col("window") + 1)).otherwise(F.array("window")).alias("windows"))
     t = t.select("*", F.posexplode("windows").alias("copy", "to"))
     t = t.select("conv_id", F.col("to").alias("window"), F.struct(
-        "at", (F.col("copy") > 0).alias("repeated"), "tokens", "head", "body", "target").alias("piece"))
+        "at", (F.col("copy") > 0).alias("repeated"), "tokens", "head", "body", "target", "tail", "system_tokens").alias("piece"))
     w = t.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
     w = w.where(F.exists("pieces", lambda p: ~p["repeated"]))
+    # History goes in only as far as it fits beside the system turn and the new turns.
+    w = w.withColumn("new_tokens", F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + F.when(p["repeated"], 0).otherwise(p["tokens"])))
+    w = w.withColumn("pieces", F.filter("pieces", lambda p: ~p["repeated"] | (
+        p["tail"] + p["system_tokens"] + F.col("new_tokens") <= budget)))
 
     # The system turn leads every later window too.
     first = Window.partitionBy("conv_id").orderBy("window").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -95,7 +100,8 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history_turns: int = 2,
     w = w.withColumn("system", F.when(F.col("window") > 0, lead).otherwise(F.array()))
     w = w.withColumn("pieces", F.concat(F.transform("system", lambda p: F.struct(
         p["at"].alias("at"), F.lit(True).alias("repeated"), p["tokens"].alias("tokens"), p["head"].alias("head"),
-        p["body"].alias("body"), p["target"].alias("target"))), "pieces"))
+        p["body"].alias("body"), p["target"].alias("target"), p["tail"].alias("tail"),
+        p["system_tokens"].alias("system_tokens"))), "pieces"))
     size = lambda p: F.char_length(p["head"]) + F.char_length(p["body"]) + len(END)
     ends = F.aggregate("pieces", F.array(F.lit(0)), lambda at, p: F.concat(at, F.array(F.element_at(at, -1) + size(p))))
     w = w.withColumn("starts", ends)

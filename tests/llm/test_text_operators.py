@@ -83,7 +83,22 @@ def test_chat_windows_read_back(spark, budget):
         assert (got[c].n_turns, got[c].turns_sha256) == (len(own), hashlib.sha256(whole.encode()).hexdigest())
         assert (got[c].loss_chars, got[c].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
     if budget == 1024:
-        assert max(x.n_tokens for x in windows.collect()) <= budget + budget // 4
+        assert max(x.n_tokens for x in windows.collect()) <= budget
+
+
+def test_history_is_repeated_only_where_it_fits(spark):
+    # Made-up turns by their number of words.
+    sizes = [("system", 100), ("user", 120), ("assistant", 120), ("user", 1000), ("assistant", 900), ("user", 10), ("assistant", 20)]
+    df = spark.createDataFrame([(1, i, role, "w " * n) for i, (role, n) in enumerate(sizes)], "conv_id long, turn long, role string, text string")
+    windows = sorted(chat.chat_windows(df).collect(), key=lambda w: w.window)
+    assert [(w.n_tokens, w.n_repeated) for w in windows] == [(340, 0), (1100, 1), (1000, 1), (130, 1)]
+
+
+def test_many_small_sources_keep_the_mixture(spark):
+    rows = [(i, "large" if i % 2 else f"s{i}") for i in range(8000)]
+    out = sharding.interleaved_shards(spark.createDataFrame(rows, "doc_id long, source string"), 16)
+    large = [r[1] for r in out.groupBy("shard").agg(F.count_if(F.col("source") == "large")).collect()]
+    assert len(large) == 16 and all(200 <= n <= 300 for n in large)
 
 
 def test_near_duplicates_equal_brute_force(spark):
