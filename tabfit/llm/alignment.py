@@ -47,7 +47,7 @@ from tabfit.llm.columns import quoted
 from tabfit.session import run_dir, write_table
 
 # Bytes of text after which a block ends. A longer text has a block of its own.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
 # Words that are aligned at once.
 WORDS = 50_000
 # Where a word starts for both sides: at a line feed or the first of some
