@@ -158,6 +158,27 @@ def standard_scale(df: DataFrame, input_col: str = "features",
     return model, model.transform(df)
 
 
+def independent_features(df: DataFrame, columns: Sequence[str], tol: float = 1e-9) -> list[str]:
+    """``columns`` without those that are constant or a linear combination of
+    the ones before them, up to ``tol`` of their variance. One aggregate; rows
+    must be complete."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i + 1]]
+    found = df.agg(*[F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"v{i}")
+                     for i, (a, b) in enumerate(pairs)]).first()
+    cov = {frozenset(p): found[f"v{i}"] or 0.0 for i, p in enumerate(pairs)}
+    std = {c: cov[frozenset([c])] ** 0.5 for c in columns}
+    kept: list[str] = []
+    for c in columns:
+        if std[c] == 0:
+            continue
+        corr = lambda a, b: 1.0 if a == b else cov[frozenset([a, b])] / (std[a] * std[b])
+        shared = np.array([corr(c, k) for k in kept])
+        explained = shared @ np.linalg.solve([[corr(a, b) for b in kept] for a in kept], shared) if kept else 0.0
+        if 1 - explained > tol:
+            kept.append(c)
+    return kept
+
+
 # ---------------------------------------------------------------------- PCA
 
 @dataclass

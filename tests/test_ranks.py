@@ -7,7 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabfit.operators.ranks import area_under_curve, exact_medians, running_total
+from conftest import ODD, SF
+from numeric import table
+from tabfit.operators.ranks import area_under_curve, distribution_distances, exact_medians, running_total
+from tabfit.plans import visits
 
 
 @pytest.fixture
@@ -49,3 +52,37 @@ def test_auc_counts_all_pairs(spark, rows):
         ones, zeros = (np.array([r.p for r in data if r.g == g and r.label == y]) for y in (1, 0))
         pairs = ones[:, None] - zeros[None, :]
         assert auc == pytest.approx(((pairs > 0) + 0.5 * (pairs == 0)).mean(), abs=1e-12)
+
+
+def _distance(a, b):
+    if not len(a) or not len(b):
+        return None
+    at = np.concatenate([a, b])
+    below = lambda x: np.searchsorted(np.sort(x), at, side="right") / len(x)
+    return np.abs(below(a) - below(b)).max()
+
+
+def test_distances_of_distributions(spark, rows):
+    data = [(g, v, i % 3) for i, (g, v, _) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, v double, s int")
+    got = {(r.g, r.sample): r.distance for r in distribution_distances(df, ["g"], "v", "s", 3).collect()}
+    known = lambda g, s: np.array([v for h, v, t in data if h == g and t == s and v is not None and not math.isnan(v)])
+    assert set(got) == {(g, s) for g in ("hot", "a", "b", None) for s in (1, 2, 3)}
+    for (g, s), distance in got.items():
+        assert distance == (None if s == 3 else pytest.approx(_distance(known(g, s), known(g, 0)), abs=1e-12))
+
+
+@pytest.mark.parametrize("base", [SF, ODD], ids=["sf0.01", "odd"])
+def test_monthly_drift_of_the_click_features(spark, base):
+    got = {(r.month, r.feature): r for r in visits.visit_feature_drift(spark, base).collect()}
+    v = table(base, "ad_visits").sort_values("ingested_at", kind="stable").drop_duplicates("visit_id")
+    at = v["visited_at"].dt
+    v = v.assign(hour_of_day=at.hour)
+    months = sorted(set(at.month[at.year == 2026]))
+    assert len(got) == 5 * len(months) and months
+    for (month, feature), r in got.items():
+        x = v.loc[(at.year == 2026) & (at.month == month.month), feature].astype(float)
+        before = v.loc[at.year == 2025, feature].astype(float).dropna().to_numpy()
+        assert (month.year, month.day, r.n) == (2026, 1, len(x))
+        assert r.missing_share == pytest.approx(x.isna().mean(), abs=1e-12)
+        assert r.distance == pytest.approx(_distance(x.dropna().to_numpy(), before), abs=1e-12)
