@@ -156,16 +156,26 @@ def test_packed_pieces_fill_sequences(spark, texts):
     assert len(docs) == len(texts) and len(sequences) <= 1.05 * sum(p.length for p in pieces) / 1024 + 1
 
 
-@pytest.mark.parametrize("bucket", [8192, 50])
+@pytest.mark.parametrize("bucket", [8192, 50, 10])
 def test_top_products_equal_brute_force(spark, monkeypatch, bucket):
     monkeypatch.setattr(top_k, "BUCKET", bucket)
     monkeypatch.setattr(top_k, "QUERIES", 4)
+    met, possible, pairs = [], [], top_k.promising_pairs
+
+    def counted(blocks, parts):
+        met.append(pairs(blocks, parts).count())
+        possible.append(blocks.count() * parts.count())
+        return pairs(blocks, parts)
+
+    monkeypatch.setattr(top_k, "promising_pairs", counted)
     rng = np.random.default_rng(1)
     v = rng.normal(0, 1, (400, 12)) * rng.uniform(0.1, 3, (400, 1))
     v[100:180] = v[3]
     rows = [(i, x) for i, x in enumerate(v.tolist())] + [(900, None), (950, [1.0, None]), (1000, [float("nan")] * 12)]
     got = {tuple(r) for r in top_k.largest_products(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()}
+    # After the longest vectors, queries meet only those long enough to beat them.
+    assert met[1] < possible[1] or bucket == 8192
     m, want = np.floor(256 * v), set()
     for q in range(0, 400, 50):
         s = m @ m[q]
