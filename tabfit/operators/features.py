@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.columns import l1_normalize
+from tabfit.operators.ranks import running_total
 from tabfit.session import spread
 
 
@@ -28,9 +29,9 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number the values of each column by descending frequency, ties in
     ascending code-point order; null is not a category.
 
-    Returns (column_name, category, frequency, category_index). One
-    aggregation with partial (map-side) counting; the window runs over the
-    aggregated categories only.
+    Returns (column_name, category, frequency, category_index). Numbers come
+    from running totals over ranges of categories, so that no task has to sort
+    all of them, however many there are.
     """
     pairs = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("category"))
@@ -40,8 +41,35 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 .where(F.col("category").isNotNull())
                 .groupBy("column_name", "category")
                 .agg(F.count(F.lit(1)).alias("frequency")))
-    w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("category").asc())
-    return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
+    ordered = counts.withColumns({"_order": F.struct(-F.col("frequency"), "category"), "_one": F.lit(1)})
+    return running_total(ordered, ["column_name"], "_order", "_one", "_place").select(
+        *counts.columns, (F.col("_place") - 1).cast("int").alias("category_index"))
+
+
+def join_category_index(df: DataFrame, index: DataFrame, column: str, output: str,
+                        handle_invalid: str = "error") -> DataFrame:
+    """Add ``output``: the number of the row's category in ``index`` (from
+    :func:`category_index`), found by a join, so that there may be millions.
+    A null or unseen value raises when ``handle_invalid`` is 'error'; with
+    'keep' it gets the number after the last."""
+    own = index.where(F.col("column_name") == column).select(F.col("category").alias("_category"), F.col("category_index").alias("_index"))
+    if handle_invalid == "keep":
+        other = F.lit(own.count())
+    else:
+        other = F.raise_error(F.concat(F.lit(f"unseen category in {column}: "), F.coalesce(F.col(column).cast("string"), F.lit("null")))).cast("int")
+    # Every row asks for its category, so a frequent one is a skewed join key, which Spark splits.
+    return df.join(own, F.col(column).cast("string") == F.col("_category"), "left").select(
+        *df.columns, F.coalesce("_index", other).cast("int").alias(output))
+
+
+def sparse_indicators(df: DataFrame, index_col: str, categories: int, output: str) -> DataFrame:
+    """Add ``output``: an MLlib vector with one entry per category but the last,
+    1.0 at the row's own. Only that entry is stored. The last category, and a
+    number beyond it, give zeros."""
+    # The encoder reads the number of categories from the column's description.
+    described = df.withColumn("_number", F.least(F.col(index_col), F.lit(categories - 1)).cast("double")).withMetadata(
+        "_number", {"ml_attr": {"type": "nominal", "num_vals": categories}})
+    return OneHotEncoder(inputCol="_number", outputCol=output, dropLast=True).fit(described).transform(described).drop("_number")
 
 
 def one_hot_table(index: DataFrame) -> DataFrame:
