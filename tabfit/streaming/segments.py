@@ -56,7 +56,7 @@ def merge_cells(cells: DataFrame, width: int, limit: int = CELLS) -> DataFrame:
     def place(fineness: int):
         return F.array(*[F.floor(F.col("sums")[i] / F.col("n") * (2.0 ** fineness / s)) for i, s in enumerate(deviations)])
 
-    counts = cells.agg(*[F.approx_count_distinct(place(f), 0.02).alias(f"c{f}") for f in FINENESS]).first()
+    counts = cells.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(place(f)), 12)).alias(f"c{f}") for f in FINENESS]).first()
     fineness = next((f for f in FINENESS if counts[f"c{f}"] <= limit), FINENESS[-1])
     return cells.groupBy(place(fineness).alias("place")).agg(
         F.sum("n").alias("n"), *[F.array(*[F.sum(F.col(c)[i]) for i in range(width)]).alias(c) for c in ("sums", "squares")]).drop("place")
@@ -101,7 +101,7 @@ def summarise_visit_stream(spark: SparkSession, source_dir: str, visits_dir: str
 
 
 def current_segments(spark: SparkSession, summary_dir: str, k: int = 3, features: Sequence[str] = SEGMENT_FEATURES,
-                     starts: int = 8) -> DataFrame:
+                     starts: int = 5) -> DataFrame:
     """The ``k`` segments of all visits summarised so far, with features divided
     by their standard deviations. Rows (cluster, feature, center, size), numbered
     by the first feature; fewer segments if there are fewer distinct visits. The
@@ -114,7 +114,7 @@ def current_segments(spark: SparkSession, summary_dir: str, k: int = 3, features
     data = cells.withColumns({"weight": F.col("n").cast("double"), "features": array_to_vector(scaled)}).persist()
     try:
         if k > 1:
-            fits = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=200, tol=1e-6).fit(data) for seed in range(starts)]
+            fits = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=40, tol=1e-3).fit(data) for seed in range(starts)]
             assigned = min(fits, key=lambda m: m.summary.trainingCost).transform(data)
         else:
             assigned = data.withColumn("prediction", F.lit(0))
