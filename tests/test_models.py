@@ -3,6 +3,7 @@ defining conditions of their results."""
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import ODD, SF
 from numeric import bucket, elastic_net, logistic_newton, ols, table
@@ -233,3 +234,29 @@ def test_group_fit_with_few_positives_is_finite(spark, bound):
     z = np.column_stack([np.ones(600), x])
     assert np.abs(z.T @ (y - 1 / (1 + np.exp(-z @ w)))).max() < 1e-4
     assert all(r.coefficient is None for r in out if r.grp == 2)
+
+
+def test_newton_sums_of_overlapping_groups(spark):
+    """Both ways to sum agree, and neither sorts the rows by group."""
+    from tabfit.operators.models import _joined_sums, _partial_sums, _sum_names
+    rng = np.random.default_rng(9)
+    x, y = rng.normal(size=(500, 2)), rng.integers(0, 2, 500).astype(float)
+    member = [[g for g in (3, 5, 8) if i % g] for i in range(500)]
+    weights = {3: [0.1, 1.0, -2.0], 8: [0.0, -500.0, 900.0]}  # group 5 is finished
+    rows = spark.createDataFrame([(g, t, *map(float, z)) for g, t, z in zip(member, y.tolist(), x)],
+                                 "grp array<bigint>, y double, z0 double, z1 double")
+    names, groups, w = _sum_names(3), np.array([3, 8]), np.array([*weights.values()])
+    spread = rows.mapInArrow(lambda it: _partial_sums(it, groups, w), f"grp bigint, {', '.join(f'{c} double' for c in names)}")
+    joined = _joined_sums(rows.withColumn("grp", F.explode("grp")), spark.createDataFrame([*weights.items()], "grp bigint, w array<double>"), 3)
+    assert "SortAggregate" not in joined._jdf.queryExecution().toString()
+    for sums in (spread.groupBy("grp").agg(*[F.sum(c).alias(c) for c in names]), joined):
+        got = {r.grp: r for r in sums.collect()}
+        assert set(got) == {3, 8}
+        for g, b in weights.items():
+            inside = [g in m for m in member]
+            z, t = np.column_stack([np.ones(500), x])[inside], y[inside]
+            m = z @ b
+            p = 1 / (1 + np.exp(-np.clip(m, -700, 700)))
+            h = z.T @ (z * (p * (1 - p))[:, None])
+            expected = [(t * m - np.logaddexp(0, m)).sum(), *(z.T @ (t - p)), *h[np.triu_indices(3)]]
+            assert np.allclose([got[g][c] for c in names], expected, atol=1e-9)
