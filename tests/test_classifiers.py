@@ -249,3 +249,15 @@ def test_a_price_that_is_no_number_leaves_the_order_out(spark):
     lines = spark.createDataFrame([(1, float("nan")), (1, 5.0), (2, None), (2, 0.1), (2, 0.2), (3, None)], "l_orderkey long, l_extendedprice double")
     rows = orders.order_frame(lines.select("*", *[F.lit(1.0).alias(c) for c in ("l_quantity", "l_discount", "l_tax")])).collect()
     assert {r.id: str(r.label) for r in rows} == {1: "nan", 2: "0.3", 3: "None"}
+
+
+def test_a_large_campaign_is_not_gathered_in_one_task(spark, monkeypatch):
+    fitted, fit = [], visits.fit_logistic_by_group
+    monkeypatch.setattr(visits, "fit_logistic_by_group", lambda rows, *rest: fitted.append(rows) or fit(rows, *rest))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        visits.click_model_per_campaign(spark, SF)
+        assert "hashpartitioning(campaign_id" not in fitted[0]._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
