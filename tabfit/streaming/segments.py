@@ -75,7 +75,7 @@ def _summary(spark: SparkSession, summary_dir: str, before: int | None = None) -
 
 def summarise_visit_stream(spark: SparkSession, source_dir: str, visits_dir: str, summary_dir: str, checkpoint_dir: str,
                            features: Sequence[str] = SEGMENT_FEATURES, lookback: dt.timedelta = dt.timedelta(days=1),
-                           max_files_per_trigger: int = 1, after_write: Callable[[int], None] | None = None) -> None:
+                           max_files_per_trigger: int | None = None, after_write: Callable[[int], None] | None = None) -> None:
     """Add every visit available in ``source_dir`` to the stored summary, once,
     by its first delivery.
 
