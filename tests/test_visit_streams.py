@@ -25,6 +25,13 @@ def landing(spark, tmp_path):
     return f"{tmp_path}/landing/*"
 
 
+def test_first_deliveries_of_files_that_land_together(spark, landing, tmp_path):
+    batches = []
+    ingest_visits(spark, landing, f"{tmp_path}/visits", f"{tmp_path}/checkpoint", after_write=batches.append)
+    got = {r.visit_id: r.ingested_at.astimezone(dt.timezone.utc) for r in read_visits(spark, f"{tmp_path}/visits").collect()}
+    assert batches == [0]
+    assert got == {i: START + dt.timedelta(seconds=i) for i in range(VISITS)}
+
 
 
 def test_segments_of_files_that_land_together(spark, landing, tmp_path):
@@ -33,3 +40,11 @@ def test_segments_of_files_that_land_together(spark, landing, tmp_path):
     assert batches == [0]
     sizes = {r.cluster: r["size"] for r in current_segments(spark, f"{tmp_path}/summary").collect()}
     assert sum(sizes.values()) == VISITS
+
+
+
+def test_stored_keys_do_not_pass_through_the_driver(spark, landing, tmp_path):
+    ingest_visits(spark, landing, f"{tmp_path}/visits", f"{tmp_path}/checkpoint")
+    again = new_first_deliveries(spark.read.schema(SCHEMAS["ad_visits"]).parquet(landing), f"{tmp_path}/visits", dt.timedelta(days=1))
+    assert "Broadcast" not in again._jdf.queryExecution().toString()
+    assert again.count() == 0
