@@ -33,6 +33,12 @@ def test_first_deliveries_of_files_that_land_together(spark, landing, tmp_path):
     assert got == {i: START + dt.timedelta(seconds=i) for i in range(VISITS)}
 
 
+def test_scores_of_files_that_land_together(spark, landing, tmp_path):
+    batches = []
+    score_visit_stream(spark, landing, f"{tmp_path}/scores", f"{tmp_path}/checkpoint", [0.0] * 5, 1.0, after_write=batches.append)
+    assert batches == [0]
+    assert sorted((r.visit_id, r.prediction) for r in read_scores(spark, f"{tmp_path}/scores").collect()) == [(i, 1) for i in range(VISITS)]
+
 
 def test_segments_of_files_that_land_together(spark, landing, tmp_path):
     batches = []
