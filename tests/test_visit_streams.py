@@ -48,6 +48,13 @@ def test_segments_of_files_that_land_together(spark, landing, tmp_path):
     assert sum(sizes.values()) == VISITS
 
 
+def test_counts_of_files_that_land_together(spark, landing, tmp_path):
+    stream_confusion(spark, landing, f"{tmp_path}/counts", f"{tmp_path}/checkpoint", [0.0] * 5, 1.0, holdout_from=0)
+    got = {(r.label, r.prediction): r.n for r in latest_counts(spark, f"{tmp_path}/counts").collect()}
+    assert got == {(0, 0): 0, (0, 1): VISITS // 2, (1, 0): 0, (1, 1): VISITS // 2}
+    # Spark may add a batch without visits to forget old keys.
+    assert spark.read.parquet(f"{tmp_path}/counts").select("batch").distinct().count() <= 2
+
 
 def test_stored_keys_do_not_pass_through_the_driver(spark, landing, tmp_path):
     ingest_visits(spark, landing, f"{tmp_path}/visits", f"{tmp_path}/checkpoint")
