@@ -1,7 +1,9 @@
 """Components of wide sparse tables and repeat orders against NumPy and pandas."""
 
 import datetime as dt
+import glob
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -9,9 +11,11 @@ import pytest
 
 from conftest import ODD, SF
 from numeric import logistic_newton, table
+from tabfit.operators import wide_pca
 from tabfit.operators.features import independent_features
 from tabfit.operators.wide_pca import fit_wide_pca
 from tabfit.plans import purchases
+from tabfit.session import work_dir
 
 
 def _loadings(found, width):
@@ -35,6 +39,30 @@ def test_components_equal_an_eigendecomposition(spark):
     assert np.allclose(np.abs(np.sum(_loadings(found, 400) * vectors[:, ::-1][:, :2], axis=0)), 1, atol=1e-8)
 
 
+def test_cells_in_many_blocks_stay_in_place(spark, monkeypatch):
+    monkeypatch.setattr(wide_pca, "BLOCK_CELLS", 1000, raising=False)
+    monkeypatch.setattr(wide_pca, "PART_COLUMNS", 50, raising=False)
+    r = np.random.default_rng(8)
+    x = np.where(r.random((200, 150)) < 0.2, r.random((200, 150)), 0) + np.outer(r.random(200) < 0.3, r.random(150) < 0.2)
+    x[:, 3] += 1000.0  # far from 0
+    x[:, 4:] *= r.random(200)[:, None] < 0.9  # some rows have a single cell
+    i, j = np.nonzero(x)
+    names = np.array([f"part {c}" for c in range(150)])
+    df = spark.createDataFrame(pd.DataFrame({"row": i, "col": names[j], "value": x[i, j]}))
+    runs = lambda: set(glob.glob(f"{work_dir(spark)}/tabfit/runs/wide_pca/*"))
+    before = runs()
+    found = fit_wide_pca(df, 2, tol=1e-13)
+    values, vectors = np.linalg.eigh(np.cov(x, rowvar=False))
+    assert found.passes > 3
+    assert np.allclose(found.variances, values[::-1][:2], rtol=1e-6)
+    assert found.total_variance == pytest.approx(values.sum(), rel=1e-9)
+    w = found.loadings.toPandas().pivot(index="col", columns="component", values="loading").loc[names].to_numpy()
+    assert np.allclose(np.abs(np.sum(w * vectors[:, ::-1][:, :2], axis=0)), 1, atol=1e-6)
+    # No pass writes a table of its own.
+    (run,) = runs() - before
+    assert set(os.listdir(run)) == {"cells", "loadings"}
+
+
 def test_a_hundred_thousand_columns(spark):
     r = np.random.default_rng(6)
     rows = np.repeat(np.arange(2000), 60)
